@@ -90,3 +90,38 @@ def track_filter(spark, data_dir, track: int = 1, camera: str | None = None):
 def annotation_sample(spark, data_dir, p: float = 0.01, seed: int = 7):
     """Reproducible random sample of tracks per camera for annotation."""
     return sm.annotation_sample(t.detections(spark, data_dir), p, seed)
+
+
+def offline_head_slice(spark, data_dir, n: int = 300):
+    """The notebook preview: first rows in arrival order, re-ordered by time."""
+    from camtrail.operators import offline
+
+    return offline.offline_head_slice(t.detections(spark, data_dir), n)
+
+
+def offline_trajectories(spark, data_dir):
+    """Trajectory per track id across cameras with shared plot bounds."""
+    from camtrail.operators import offline
+
+    return offline.offline_trajectories(t.detections(spark, data_dir))
+
+
+def stalled_tracks(spark, data_dir, still_speed: float = 0.5, min_still_sec: int = 60):
+    """Stretches where a track stays nearly still for a long time."""
+    from camtrail.operators import review
+
+    return review.stalled_tracks(t.detections(spark, data_dir), still_speed, min_still_sec)
+
+
+def collision_candidates(spark, data_dir, brake_limit: float = 3.0):
+    """Track pairs whose boxes meet while both brake hard."""
+    from camtrail.operators import review
+
+    return review.collision_candidates(t.detections(spark, data_dir), brake_limit)
+
+
+def kalman_tracks(spark, data_dir, gap_sec: int = 10):
+    """Kalman-filter state and innovation per detection, per track segment."""
+    from camtrail.operators import models
+
+    return models.kalman_tracks(t.detections(spark, data_dir), gap_sec)
