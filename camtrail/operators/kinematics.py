@@ -19,9 +19,16 @@ TRACK_KEYS = ["camera", "track_id"]
 VELOCITY_DIVISOR = 30.0
 
 
+# Rows tied on (timestamp, frame_id, det_idx, ingested_at) but different
+# elsewhere are ordered by their remaining columns, so results are deterministic.
+TIE_BREAK = ["x_min", "y_min", "x_max", "y_max", "confiance", "class_name", "vehicles", "elapsed_time_sec",
+             "date", "period"]
+
+
 def track_order():
-    return [F.col("timestamp").asc_nulls_last(), F.col("frame_id").asc_nulls_first(),
-            F.col("det_idx").asc_nulls_first(), F.col("ingested_at").asc_nulls_first()]
+    return ([F.col("timestamp").asc_nulls_last(), F.col("frame_id").asc_nulls_first(),
+             F.col("det_idx").asc_nulls_first(), F.col("ingested_at").asc_nulls_first()]
+            + [F.col(c).asc_nulls_first() for c in TIE_BREAK])
 
 
 def with_centres(df: DataFrame) -> DataFrame:

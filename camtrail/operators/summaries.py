@@ -81,7 +81,7 @@ def detection_report(detections: DataFrame) -> DataFrame:
     def level(df, name, keys):
         g = df.groupBy(*keys).agg(
             F.sum("_rows").alias("detections"),
-            F.count_distinct("camera", "track_id").alias("tracks"),
+            F.count_distinct(F.struct("camera", "track_id")).alias("tracks"),
             (F.sum("_csum") / F.sum("_cn")).alias("mean_confiance"),
             F.sum("_nullts").alias("null_timestamps"),
             F.min("_first").alias("first_ts"), F.max("_last").alias("last_ts"))

@@ -125,3 +125,200 @@ def kalman_tracks(spark, data_dir, gap_sec: int = 10):
     from camtrail.operators import models
 
     return models.kalman_tracks(t.detections(spark, data_dir), gap_sec)
+
+
+# Reference SQL (DuckDB dialect, tables registered as views under their names),
+# stating independently what each job above returns.
+
+_TRACK_ROWS = """
+WITH d AS (
+  SELECT *, CAST(x_min + x_max AS DOUBLE) / 2 AS x_centre, CAST(y_min + y_max AS DOUBLE) / 2 AS y_centre
+  FROM detections),
+w AS (
+  SELECT *, LAG(x_centre, 1) OVER tw AS px1, LAG(y_centre, 1) OVER tw AS py1,
+            LAG(x_centre, 2) OVER tw AS px2, LAG(y_centre, 2) OVER tw AS py2,
+            LAG(elapsed_time_sec, 1) OVER tw AS pe1, ROW_NUMBER() OVER tw - 1 AS pos
+  FROM d
+  WINDOW tw AS (PARTITION BY camera, track_id
+                ORDER BY timestamp ASC NULLS LAST, frame_id ASC NULLS FIRST, det_idx ASC NULLS FIRST,
+                         ingested_at ASC NULLS FIRST, x_min ASC NULLS FIRST, y_min ASC NULLS FIRST,
+                         x_max ASC NULLS FIRST, y_max ASC NULLS FIRST, confiance ASC NULLS FIRST,
+                         class_name COLLATE C ASC NULLS FIRST, vehicles ASC NULLS FIRST,
+                         elapsed_time_sec ASC NULLS FIRST, date COLLATE C ASC NULLS FIRST,
+                         period COLLATE C ASC NULLS FIRST)),
+k AS (
+  SELECT *, COALESCE(x_centre - px1, 0.0) AS x_delta, COALESCE(y_centre - py1, 0.0) AS y_delta,
+            COALESCE(px1 - px2, 0.0) AS pdx, COALESCE(py1 - py2, 0.0) AS pdy
+  FROM w)
+"""
+
+CAMERA_TRACK_KINEMATICS_SQL = _TRACK_ROWS + """
+SELECT camera, track_id, timestamp, frame_id, det_idx, ingested_at, x_centre, y_centre, x_delta, y_delta,
+       x_delta / 30.0 AS x_velocity, y_delta / 30.0 AS y_velocity
+FROM k
+"""
+
+_MOTION = _TRACK_ROWS + """,
+m AS (
+  SELECT *, sqrt(x_delta * x_delta + y_delta * y_delta) AS speed,
+         CASE WHEN pos = 0 THEN 0.0
+              ELSE sqrt(x_delta * x_delta + y_delta * y_delta) - sqrt(pdx * pdx + pdy * pdy) END AS accel,
+         CASE WHEN x_delta = 0 AND y_delta = 0 THEN NULL
+              WHEN degrees(atan2(y_delta, x_delta)) = -180 THEN 180.0
+              ELSE degrees(atan2(y_delta, x_delta)) END AS heading_deg
+  FROM k)
+"""
+
+MOTION_FEATURES_SQL = _MOTION + """
+SELECT camera, track_id, timestamp, frame_id, det_idx, ingested_at, speed, accel, heading_deg,
+       accel < -3.0 AS hard_brake
+FROM m
+"""
+
+TRACK_SPEED_ELAPSED_SQL = _TRACK_ROWS + """
+SELECT camera, track_id, timestamp, frame_id, det_idx, ingested_at,
+       CASE WHEN pos >= 1 THEN CAST(elapsed_time_sec AS DOUBLE) - CAST(pe1 AS DOUBLE) END AS dt,
+       CASE WHEN pos >= 1 AND CAST(elapsed_time_sec AS DOUBLE) - CAST(pe1 AS DOUBLE) > 0
+            THEN (x_centre - px1) / (CAST(elapsed_time_sec AS DOUBLE) - CAST(pe1 AS DOUBLE)) END AS x_velocity,
+       CASE WHEN pos >= 1 AND CAST(elapsed_time_sec AS DOUBLE) - CAST(pe1 AS DOUBLE) > 0
+            THEN (y_centre - py1) / (CAST(elapsed_time_sec AS DOUBLE) - CAST(pe1 AS DOUBLE)) END AS y_velocity,
+       CASE WHEN pos >= 1 AND CAST(elapsed_time_sec AS DOUBLE) - CAST(pe1 AS DOUBLE) > 0
+            THEN sqrt(pow((x_centre - px1) / (CAST(elapsed_time_sec AS DOUBLE) - CAST(pe1 AS DOUBLE)), 2)
+                    + pow((y_centre - py1) / (CAST(elapsed_time_sec AS DOUBLE) - CAST(pe1 AS DOUBLE)), 2)) END
+         AS speed
+FROM k
+"""
+
+NEXT_POSITION_RESIDUAL_SQL = _TRACK_ROWS + """
+SELECT camera, track_id, timestamp, frame_id, det_idx, ingested_at,
+       CASE WHEN pos >= 2 THEN 2 * px1 - px2 END AS pred_x,
+       CASE WHEN pos >= 2 THEN 2 * py1 - py2 END AS pred_y,
+       CASE WHEN pos >= 2 THEN sqrt(pow(x_centre - (2 * px1 - px2), 2) + pow(y_centre - (2 * py1 - py2), 2)) END
+         AS residual
+FROM k
+"""
+
+TRACK_SUMMARY_SQL = _TRACK_ROWS + """,
+cls AS (
+  SELECT camera, track_id, class_name, COUNT(*) AS c FROM detections WHERE class_name IS NOT NULL
+  GROUP BY ALL),
+mc AS (
+  SELECT camera, track_id, arg_min(class_name, (-c, class_name)) AS main_class, COUNT(*) AS n_classes
+  FROM cls GROUP BY ALL)
+SELECT k.camera, k.track_id, COUNT(*) AS n_points, MIN(timestamp) AS first_ts, MAX(timestamp) AS last_ts,
+       CAST(epoch(MAX(timestamp)) - epoch(MIN(timestamp)) AS BIGINT) AS duration_sec,
+       SUM(sqrt(x_delta * x_delta + y_delta * y_delta)) AS path_length,
+       arg_max(x_centre, pos) FILTER (WHERE x_centre IS NOT NULL)
+         - arg_min(x_centre, pos) FILTER (WHERE x_centre IS NOT NULL) AS net_dx,
+       arg_max(y_centre, pos) FILTER (WHERE y_centre IS NOT NULL)
+         - arg_min(y_centre, pos) FILTER (WHERE y_centre IS NOT NULL) AS net_dy,
+       AVG(CAST(confiance AS DOUBLE)) FILTER (WHERE confiance IS NOT NULL AND NOT isnan(confiance))
+         AS mean_confiance,
+       ANY_VALUE(mc.main_class) AS main_class, COALESCE(ANY_VALUE(mc.n_classes), 0) AS n_classes
+FROM k LEFT JOIN mc ON k.camera IS NOT DISTINCT FROM mc.camera AND k.track_id = mc.track_id
+GROUP BY k.camera, k.track_id
+"""
+
+CLASS_DENSITY_SQL = """
+SELECT class_name, COUNT(*) AS count,
+       CAST(ROW_NUMBER() OVER (ORDER BY COUNT(*) DESC, class_name COLLATE C ASC) AS INTEGER) AS rank
+FROM detections WHERE class_name IS NOT NULL GROUP BY class_name
+"""
+
+CAMERA_BOUNDS_SQL = """
+WITH d AS (SELECT camera, CAST(x_min + x_max AS DOUBLE) / 2 AS x, CAST(y_min + y_max AS DOUBLE) / 2 AS y
+           FROM detections)
+SELECT camera, MIN(x) - 50 AS x_lo, MAX(x) + 50 AS x_hi, MIN(y) - 50 AS y_lo, MAX(y) + 50 AS y_hi,
+       COUNT(*) FILTER (WHERE x IS NOT NULL AND y IS NOT NULL) AS points
+FROM d GROUP BY camera
+"""
+
+HOURLY_CLASS_COUNTS_SQL = """
+SELECT camera, date_trunc('hour', timestamp) AS hour, class_name, COUNT(*) AS detections,
+       COUNT(DISTINCT track_id) AS tracks,
+       AVG(CAST(confiance AS DOUBLE)) FILTER (WHERE confiance IS NOT NULL AND NOT isnan(confiance)) AS mean_confiance
+FROM detections WHERE timestamp IS NOT NULL GROUP BY ALL
+"""
+
+POSITION_HEATMAP_SQL = """
+WITH d AS (SELECT *, CAST(x_min + x_max AS DOUBLE) / 2 AS x, CAST(y_min + y_max AS DOUBLE) / 2 AS y
+           FROM detections)
+SELECT camera, CAST(floor(x / 32) AS INTEGER) AS cell_x, CAST(floor(y / 32) AS INTEGER) AS cell_y,
+       COUNT(*) AS detections, COUNT(DISTINCT track_id) AS tracks,
+       AVG(CAST(confiance AS DOUBLE)) FILTER (WHERE confiance IS NOT NULL AND NOT isnan(confiance)) AS mean_confiance
+FROM d WHERE x IS NOT NULL AND y IS NOT NULL GROUP BY ALL
+"""
+
+TOP_BUSY_CAMERAS_SQL = """
+WITH c AS (SELECT CAST(timestamp AS DATE) AS day, camera, COUNT(*) AS detections,
+                  COUNT(DISTINCT track_id) AS tracks
+           FROM detections WHERE timestamp IS NOT NULL GROUP BY ALL),
+r AS (SELECT *, CAST(ROW_NUMBER() OVER (PARTITION BY day ORDER BY detections DESC, camera ASC) AS INTEGER) AS rank
+      FROM c)
+SELECT * FROM r WHERE rank <= 10
+"""
+
+DETECTION_REPORT_SQL = """
+SELECT CASE WHEN GROUPING(camera) = 0 THEN 'camera' WHEN GROUPING(date) = 0 THEN 'date' ELSE 'all' END AS level,
+       date, period, camera, COUNT(*) AS detections, COUNT(DISTINCT (camera, track_id)) AS tracks,
+       AVG(CAST(confiance AS DOUBLE)) FILTER (WHERE confiance IS NOT NULL AND NOT isnan(confiance)) AS mean_confiance,
+       COUNT(*) FILTER (WHERE timestamp IS NULL) AS null_timestamps,
+       MIN(timestamp) AS first_ts, MAX(timestamp) AS last_ts
+FROM detections
+GROUP BY GROUPING SETS ((date, period, camera), (date), ())
+"""
+
+DAILY_MOTION_KPIS_SQL = _MOTION + """
+SELECT camera, date, COUNT(*) AS detections, COUNT(DISTINCT track_id) AS tracks, AVG(speed) AS mean_speed,
+       AVG(CASE WHEN speed > 0.5 THEN 1.0 ELSE 0.0 END) AS moving_share,
+       COUNT(*) FILTER (WHERE accel < -3.0) AS hard_brakes
+FROM m GROUP BY camera, date
+"""
+
+TRAJECTORIES_SQL = """
+WITH d AS (SELECT *, CAST(x_min + x_max AS DOUBLE) / 2 AS x_centre, CAST(y_min + y_max AS DOUBLE) / 2 AS y_centre
+           FROM detections)
+SELECT camera, track_id, COUNT(*) AS n_points, MIN(timestamp) AS first_ts, MAX(timestamp) AS last_ts,
+       list({'frame_id': frame_id, 'timestamp': timestamp, 'x_centre': x_centre, 'y_centre': y_centre}
+            ORDER BY timestamp ASC NULLS LAST, frame_id ASC NULLS FIRST, det_idx ASC NULLS FIRST,
+                     x_centre ASC NULLS FIRST, y_centre ASC NULLS FIRST) AS points
+FROM d GROUP BY camera, track_id
+"""
+
+TRACK_FILTER_SQL = """
+SELECT ROW_NUMBER() OVER (ORDER BY timestamp ASC NULLS LAST, frame_id ASC NULLS FIRST, det_idx ASC NULLS FIRST,
+                                   camera ASC NULLS FIRST, ingested_at ASC NULLS FIRST) - 1 AS seq,
+       camera, timestamp, frame_id, det_idx, CAST(x_min + x_max AS DOUBLE) / 2 AS x_centre,
+       CAST(y_min + y_max AS DOUBLE) / 2 AS y_centre, confiance
+FROM detections WHERE track_id = 1
+"""
+
+OFFLINE_HEAD_SLICE_SQL = """
+WITH h AS (SELECT * FROM detections
+           ORDER BY ingested_at ASC NULLS FIRST, camera ASC NULLS FIRST, frame_id ASC NULLS FIRST,
+                    det_idx ASC NULLS FIRST, track_id ASC NULLS FIRST LIMIT 300)
+SELECT CAST(ROW_NUMBER() OVER (ORDER BY timestamp ASC NULLS LAST, frame_id ASC NULLS FIRST,
+                                        det_idx ASC NULLS FIRST, camera ASC NULLS FIRST) - 1 AS INTEGER) AS seq,
+       timestamp, frame_id, camera, track_id, x_min, x_max, y_min, y_max,
+       CAST(x_min + x_max AS DOUBLE) / 2 AS x_centre, CAST(y_min + y_max AS DOUBLE) / 2 AS y_centre
+FROM h
+"""
+
+OFFLINE_TRAJECTORIES_SQL = """
+WITH d AS (SELECT *, CAST(x_min + x_max AS DOUBLE) / 2 AS x_centre, CAST(y_min + y_max AS DOUBLE) / 2 AS y_centre
+           FROM detections),
+g AS (SELECT *, ROW_NUMBER() OVER (ORDER BY timestamp ASC NULLS LAST, frame_id ASC NULLS FIRST,
+                                            det_idx ASC NULLS FIRST, camera ASC NULLS FIRST,
+                                            x_centre ASC NULLS FIRST, track_id ASC NULLS FIRST,
+                                            y_centre ASC NULLS FIRST) AS gpos
+      FROM d),
+b AS (SELECT MIN(x_centre) - 50 AS x_lo, MAX(x_centre) + 50 AS x_hi, MIN(y_centre) - 50 AS y_lo,
+             MAX(y_centre) + 50 AS y_hi FROM d),
+t AS (SELECT track_id, COUNT(*) AS n_points,
+             list({'timestamp': timestamp, 'frame_id': frame_id, 'x_centre': x_centre, 'y_centre': y_centre}
+                  ORDER BY gpos) AS points, MIN(gpos) AS first_pos
+      FROM g GROUP BY track_id)
+SELECT track_id, n_points, points, CAST(ROW_NUMBER() OVER (ORDER BY first_pos) - 1 AS INTEGER) AS track_order,
+       x_lo, x_hi, y_lo, y_hi
+FROM t, b
+"""
