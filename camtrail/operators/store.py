@@ -155,7 +155,8 @@ def kv_live_keys_timeline(writes: DataFrame, ttl_sec: int = TTL_SEC) -> DataFram
     A write at t keeps its key live at the minute instants m with
     t <= m < t + ttl: exactly ttl/60 instants starting at t rounded up to
     the minute.  Writes are first reduced to distinct (key, minute) pairs,
-    then each pair is spread over its instants and counted per instant; the
+    then each pair is spread over its instants, deduplicated per (key, instant)
+    and counted per instant; the
     calendar of instants is generated from the log's time range.
     """
     det = writes.filter(F.col("key").startswith(DETECTION_KEY_PREFIX)).select("key", "written_at")
@@ -165,6 +166,7 @@ def kv_live_keys_timeline(writes: DataFrame, ttl_sec: int = TTL_SEC) -> DataFram
     live = (per_min.distinct()
             .select("key", F.explode(F.sequence(F.col("_m"), F.col("_m") + F.make_dt_interval(
                 mins=F.lit(steps - 1)), F.expr("INTERVAL 1 MINUTE"))).alias("_m"))
+            .distinct()
             .groupBy("_m").agg(F.count(F.lit(1)).alias("live_keys")))
     bounds = det.agg(F.date_trunc("minute", F.min("written_at")).alias("_lo"),
                      (F.date_trunc("minute", F.max("written_at")) + F.expr("INTERVAL 1 MINUTE")).alias("_hi"))

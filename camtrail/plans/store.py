@@ -71,3 +71,136 @@ def dashboard_refresh(spark, data_dir, as_of=None):
 def dashboard_summaries(spark, data_dir, as_of=None):
     """Side tables of the dashboard tail: metrics, class counts, bounds, trajectories."""
     return st.dashboard_summaries(t.kv_writes(spark, data_dir), as_of)
+
+
+# Reference SQL (DuckDB dialect) for the jobs above.
+
+_LATEST = """
+ranked AS (
+  SELECT *, ROW_NUMBER() OVER (PARTITION BY key ORDER BY written_at DESC NULLS LAST, batch_id DESC NULLS LAST,
+                               frame_id DESC NULLS LAST, det_idx DESC NULLS LAST, value DESC NULLS LAST) AS rn,
+         COUNT(*) OVER (PARTITION BY key) AS writes
+  FROM src),
+latest AS (SELECT * FROM ranked WHERE rn = 1)
+"""
+
+_PAYLOAD_CTE = """
+payload AS (
+  SELECT key, try_strptime(value->>'timestamp', '%Y-%m-%dT%H:%M:%S.%gZ') AS timestamp,
+         TRY_CAST(value->>'frame_id' AS INTEGER) AS frame_id, TRY_CAST(value->>'vehicles' AS INTEGER) AS vehicles,
+         TRY_CAST(value->>'elapsed_time_sec' AS FLOAT) AS elapsed_time_sec, value->>'camera' AS camera,
+         TRY_CAST(value->>'x_min' AS FLOAT) AS x_min, TRY_CAST(value->>'y_min' AS FLOAT) AS y_min,
+         TRY_CAST(value->>'x_max' AS FLOAT) AS x_max, TRY_CAST(value->>'y_max' AS FLOAT) AS y_max,
+         TRY_CAST(value->>'track_id' AS INTEGER) AS track_id, TRY_CAST(value->>'confiance' AS FLOAT) AS confiance,
+         value->>'class_name' AS class_name, value->>'date' AS date, value->>'period' AS period,
+         TRY_CAST(value->>'x_centre' AS DOUBLE) AS x_centre, TRY_CAST(value->>'y_centre' AS DOUBLE) AS y_centre,
+         det_idx
+  FROM (SELECT key, det_idx,
+               CASE WHEN (CASE WHEN json_valid(value) THEN json_type(value) END) = 'OBJECT' THEN value END AS value
+        FROM latest WHERE starts_with(key, 'detection:'))
+  WHERE value IS NOT NULL)
+"""
+
+_KIN_CTE = """
+kin AS (
+  SELECT *, COALESCE(x_centre - LAG(x_centre) OVER w, 0.0) AS x_delta,
+            COALESCE(y_centre - LAG(y_centre) OVER w, 0.0) AS y_delta
+  FROM payload WHERE track_id IS NOT NULL
+  WINDOW w AS (PARTITION BY track_id ORDER BY frame_id NULLS FIRST, det_idx NULLS FIRST, camera NULLS FIRST,
+                                              timestamp NULLS FIRST, key))
+"""
+
+_PAYLOAD = "WITH src AS (SELECT * FROM kv_writes)," + _LATEST + "," + _PAYLOAD_CTE
+_KV_KIN = _PAYLOAD + "," + _KIN_CTE
+
+KV_LATEST_SQL = "WITH src AS (SELECT * FROM kv_writes)," + _LATEST + """
+SELECT key, value, batch_id, frame_id, det_idx, written_at, writes FROM latest
+"""
+
+KV_TTL_VIEW_SQL = """
+WITH a AS (SELECT MAX(written_at) AS as_of FROM kv_writes),
+src AS (SELECT k.* FROM kv_writes k, a WHERE k.written_at <= a.as_of),""" + _LATEST + """
+SELECT key, value, written_at, written_at + INTERVAL 900 SECOND AS expires_at
+FROM latest, a WHERE written_at > a.as_of - INTERVAL 900 SECOND
+"""
+
+KV_PAYLOAD_SQL = _PAYLOAD + "SELECT * FROM payload"
+
+KV_KEY_COLLISIONS_SQL = "WITH src AS (SELECT * FROM kv_writes)," + _LATEST + """,
+cam AS (
+  SELECT key, CASE WHEN (CASE WHEN json_valid(value) THEN json_type(value) END) = 'OBJECT'
+                   THEN value END->>'camera' AS camera
+  FROM kv_writes WHERE starts_with(key, 'detection:')),
+per AS (SELECT key, COUNT(DISTINCT camera) AS cameras, COUNT(*) AS writes FROM cam WHERE camera IS NOT NULL
+        GROUP BY key HAVING COUNT(DISTINCT camera) >= 2)
+SELECT per.key, cameras, per.writes,
+       CASE WHEN (CASE WHEN json_valid(l.value) THEN json_type(l.value) END) = 'OBJECT'
+            THEN l.value END->>'camera' AS winner_camera
+FROM per JOIN latest l ON per.key = l.key
+"""
+
+KV_BATCH_REPLAYS_SQL = """
+WITH d AS (SELECT * FROM kv_writes WHERE starts_with(key, 'detection:')),
+b AS (SELECT batch_id, COUNT(*) AS rows, COUNT(DISTINCT (key, value, frame_id, det_idx)) AS distinct_writes,
+             MIN(written_at) AS first_written_at, MAX(written_at) AS last_written_at
+      FROM d GROUP BY batch_id)
+SELECT batch_id, rows, distinct_writes, first_written_at, last_written_at,
+       CAST(rows AS DOUBLE) / distinct_writes AS copies
+FROM b WHERE rows > distinct_writes
+"""
+
+KV_LIVE_KEYS_TIMELINE_SQL = """
+WITH d AS (SELECT key, written_at FROM kv_writes WHERE starts_with(key, 'detection:')),
+m AS (SELECT UNNEST(generate_series(date_trunc('minute', MIN(written_at)),
+                                    date_trunc('minute', MAX(written_at)) + INTERVAL 1 MINUTE,
+                                    INTERVAL 1 MINUTE)) AS minute FROM d)
+SELECT minute,
+       (SELECT COUNT(DISTINCT key) FROM d WHERE written_at > minute - INTERVAL 900 SECOND
+                                            AND written_at <= minute) AS live_keys,
+       (SELECT COUNT(*) FROM d WHERE written_at > minute - INTERVAL 60 SECOND AND written_at <= minute) AS writes
+FROM m
+"""
+
+TRACK_KINEMATICS_SQL = _KV_KIN + """
+SELECT key, track_id, frame_id, det_idx, camera, timestamp, x_centre, y_centre, x_delta, y_delta,
+       x_delta / 30.0 AS x_velocity, y_delta / 30.0 AS y_velocity
+FROM kin
+"""
+
+DASHBOARD_METRICS_SQL = _KV_KIN + """
+SELECT COUNT(DISTINCT track_id) AS vehicles, AVG(x_delta / 30.0) AS mean_x_velocity,
+       round_even(AVG(x_delta / 30.0) * 100, 0) / 100 AS mean_x_velocity_2dp, COUNT(*) AS rows
+FROM kin
+"""
+
+TRACK_INDEX_SQL = _PAYLOAD + """,
+t AS (SELECT track_id, COUNT(*) AS rows FROM payload WHERE track_id IS NOT NULL GROUP BY track_id)
+SELECT track_id, CAST(ROW_NUMBER() OVER (ORDER BY track_id) - 1 AS INTEGER) AS idx,
+       CAST((ROW_NUMBER() OVER (ORDER BY track_id) - 1) % 10 AS INTEGER) AS color_index, rows
+FROM t
+"""
+
+RECENT_BY_TIME_SQL = _PAYLOAD + """
+SELECT key, timestamp, frame_id, det_idx, camera, track_id, x_centre, y_centre, confiance, class_name
+FROM payload WHERE timestamp IS NOT NULL
+ORDER BY timestamp DESC, frame_id DESC NULLS LAST, det_idx DESC NULLS LAST, camera DESC NULLS LAST, key DESC
+LIMIT 1000
+"""
+
+DASHBOARD_REFRESH_SQL = """
+WITH a AS (SELECT MAX(written_at) AS as_of FROM kv_writes),
+src AS (SELECT k.* FROM kv_writes k, a WHERE k.written_at <= a.as_of AND starts_with(k.key, 'detection:')),
+ranked AS (
+  SELECT *, ROW_NUMBER() OVER (PARTITION BY key ORDER BY written_at DESC NULLS LAST, batch_id DESC NULLS LAST,
+                               frame_id DESC NULLS LAST, det_idx DESC NULLS LAST, value DESC NULLS LAST) AS rn
+  FROM src),
+latest AS (SELECT ranked.* FROM ranked, a WHERE rn = 1 AND written_at > a.as_of - INTERVAL 900 SECOND),
+""" + _PAYLOAD_CTE + "," + _KIN_CTE + """,
+tail AS (SELECT * FROM kin ORDER BY track_id DESC, frame_id DESC NULLS LAST, det_idx DESC NULLS LAST,
+                                    camera DESC NULLS LAST, timestamp DESC NULLS LAST LIMIT 1000)
+SELECT track_id, round_even(x_centre * 100, 0) / 100 AS x_centre, round_even(y_centre * 100, 0) / 100 AS y_centre,
+       frame_id, round_even(x_delta / 30.0 * 100, 0) / 100 AS x_velocity,
+       round_even(y_delta / 30.0 * 100, 0) / 100 AS y_velocity,
+       round_even(CAST(confiance AS DOUBLE) * 100, 0) / 100 AS confiance, det_idx, camera, timestamp
+FROM tail
+"""
