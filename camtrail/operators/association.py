@@ -61,8 +61,11 @@ def iou_pairs(detections: DataFrame, min_iou: float = 0.3) -> DataFrame:
     pairs = candidate_pairs(association_nodes(detections)).filter(F.col("iou") >= F.lit(float(min_iou)))
     a_key = [F.col(f"a_{c}") for c in NODE]
     b_key = [F.col(f"b_{c}") for c in NODE]
-    best_b = F.row_number().over(Window.partitionBy(*a_key).orderBy(F.desc("iou"), F.col("b_det_idx")))
-    best_a = F.row_number().over(Window.partitionBy(*b_key).orderBy(F.desc("iou"), F.col("a_det_idx")))
+    # Ties go to the smaller box position, then to the earlier frame time.
+    best_b = F.row_number().over(Window.partitionBy(*a_key).orderBy(F.desc("iou"), F.col("b_det_idx"),
+                                                                    F.col("b_timestamp")))
+    best_a = F.row_number().over(Window.partitionBy(*b_key).orderBy(F.desc("iou"), F.col("a_det_idx"),
+                                                                    F.col("a_timestamp")))
     kept = pairs.withColumn("_ra", best_b).withColumn("_rb", best_a).filter((F.col("_ra") == 1) & (F.col("_rb") == 1))
     return kept.select(
         F.col("a_camera").alias("camera"), F.col("a_frame_id").alias("frame_id"),

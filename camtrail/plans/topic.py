@@ -69,3 +69,22 @@ def stream_silences(spark, data_dir, limit_sec: int = 60):
 def detections_from_topic(spark, data_dir, date: str = "2025-05-24", period: str = "period1"):
     """Flat tracked detections decoded from every raw record (copies included)."""
     return dec.ingest_detections(t.frame_messages(spark, data_dir), date, period)
+
+
+# Reference SQL (DuckDB dialect) for the jobs that need no JSON decoding.
+
+MESSAGE_DEDUP_SQL = """
+SELECT arg_min(kafka_partition, (kafka_ts, kafka_partition, kafka_offset)) AS kafka_partition,
+       arg_min(kafka_offset, (kafka_ts, kafka_partition, kafka_offset)) AS kafka_offset,
+       MIN(kafka_ts) AS kafka_ts, value, COUNT(*) AS copies
+FROM frame_messages WHERE value IS NOT NULL GROUP BY value
+"""
+
+OFFSET_GAPS_SQL = """
+WITH o AS (SELECT topic, kafka_partition, kafka_offset, MIN(kafka_ts) AS kafka_ts FROM frame_messages GROUP BY ALL),
+l AS (SELECT *, LAG(kafka_offset) OVER w AS prev_off, LAG(kafka_ts) OVER w AS prev_ts FROM o
+      WINDOW w AS (PARTITION BY topic, kafka_partition ORDER BY kafka_offset))
+SELECT topic, kafka_partition, prev_off + 1 AS first_missing, kafka_offset - 1 AS last_missing,
+       kafka_offset - prev_off - 1 AS missing, prev_ts AS before_ts, kafka_ts AS after_ts
+FROM l WHERE prev_off IS NOT NULL AND kafka_offset > prev_off + 1
+"""
