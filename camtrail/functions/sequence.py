@@ -122,8 +122,8 @@ def sequence(df: DataFrame, keys: list[str], order: list[Column], bucket: Column
             fixes[lag_name(c, j)] = F.when(F.col("_rn") > j, F.col(lag_name(c, j))).otherwise(carried)
     if window_len:
         need = F.greatest(F.lit(window_len) - F.col("_rn"), F.lit(0))
-        carried = F.transform(F.col("_carry"), lambda s: F.struct(*[s[c].alias(c) for c in window_cols]))
-        head = F.filter(F.slice(carried, F.lit(depth + 1) - need, need), lambda s: s.isNotNull())
+        head = F.filter(F.slice(F.col("_carry"), F.lit(depth + 1) - need, need), lambda s: s.isNotNull())
+        head = F.transform(head, lambda s: F.struct(*[s[c].alias(c) for c in window_cols]))
         fixes["_window"] = F.when(need > 0, F.concat(head, F.col("_win_in"))).otherwise(F.col("_win_in"))
     for c in sum_cols:
         fixes[f"_cum_{c}"] = F.col(f"_before_{c}") + F.coalesce(F.col(f"_run_{c}"), F.lit(0))
