@@ -23,10 +23,12 @@ def distinct_messages(raw: DataFrame) -> DataFrame:
     Grouping on the value is a hash aggregate with map-side combine, so a
     value sent a million times costs one partial row per task.
     """
-    first = F.min(F.struct("kafka_ts", "kafka_partition", "kafka_offset", "topic"))
+    # Only fixed-width fields in the aggregation buffer, so Spark keeps a hash
+    # aggregate instead of sorting the value texts.
+    first = F.min(F.struct("kafka_ts", "kafka_partition", "kafka_offset"))
     return (raw.filter(F.col("value").isNotNull())
             .groupBy("value").agg(first.alias("_f"), F.count(F.lit(1)).alias("copies"))
-            .select(F.col("_f.topic").alias("topic"), F.col("_f.kafka_partition").alias("kafka_partition"),
+            .select(F.col("_f.kafka_partition").alias("kafka_partition"),
                     F.col("_f.kafka_offset").alias("kafka_offset"), F.col("_f.kafka_ts").alias("kafka_ts"),
                     "value", "copies"))
 

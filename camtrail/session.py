@@ -15,6 +15,10 @@ DEFAULT_CONF = {
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.execution.arrow.pyspark.enabled": "true",
     "spark.ui.enabled": "false",
+    # Constraint propagation grows with every aliased expression; on the wide
+    # decoded-JSON plans it spends seconds in the optimizer and only adds
+    # inferred filters that the explicit ones already cover.
+    "spark.sql.constraintPropagation.enabled": "false",
 }
 
 
@@ -36,8 +40,13 @@ def build_session(app_name: str = "camtrail", master: str | None = None,
 
 
 def ensure_utc(spark: SparkSession) -> None:
-    """Frame times are UTC wall clock; pin the session zone before any parse."""
+    """Frame times are UTC wall clock; pin the session zone before any parse.
+
+    Also turns constraint propagation off (see ``DEFAULT_CONF``), which the
+    wide decoded-JSON plans need to optimise in milliseconds.
+    """
     spark.conf.set("spark.sql.session.timeZone", "UTC")
+    spark.conf.set("spark.sql.constraintPropagation.enabled", "false")
 
 
 def checkpoint_root(spark: SparkSession) -> str:
