@@ -168,3 +168,105 @@ def test_vehicle_count_check(spark, folder):
             want.append(tuple(_norm(x) for x in (k[0], k[1], cam, fid, veh, tracked, len(dets))))
     got = spark_rows(topic.vehicle_count_check(spark, f"{data_root()}/{folder}"))
     assert_same_rows(got, want)
+
+
+def _distinct_first(folder):
+    first = {}
+    for r in raw_rows(folder):
+        if r["value"] is None:
+            continue
+        k = (r["kafka_ts"], r["kafka_partition"], r["kafka_offset"])
+        if r["value"] not in first or k < first[r["value"]]:
+            first[r["value"]] = k
+    return first
+
+
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
+def test_corrupt_messages(spark, folder):
+    want = []
+    for r in raw_rows(folder):
+        c, ts, veh, fid, el, cam, dets = decode(r["value"])
+        reason = ("null_value" if r["value"] is None else "bad_json" if c else "no_detections" if dets is None
+                  else "bad_timestamp" if ts is None else "no_camera" if cam is None else None)
+        if reason:
+            want.append(tuple(_norm(x) for x in (r["kafka_partition"], r["kafka_offset"], r["kafka_ts"], reason,
+                                                 r["value"])))
+    assert_same_rows(spark_rows(topic.corrupt_messages(spark, f"{data_root()}/{folder}")), want)
+
+
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
+def test_late_messages(spark, folder):
+    seen, acc = set(), defaultdict(list)
+    for r in raw_rows(folder):
+        k = (r["kafka_partition"], r["kafka_offset"])
+        if k in seen:
+            continue
+        seen.add(k)
+        c, ts, veh, fid, el, cam, dets = decode(r["value"])
+        if cam is None or ts is None:
+            continue
+        acc[cam].append((r["kafka_ts"] - ts).total_seconds())
+    want = [tuple(_norm(x) for x in (cam, len(v), sum(1 for x in v if x > 60), max(v),
+                                     sum(1 for x in v if x > 60) / len(v))) for cam, v in acc.items()]
+    assert_same_rows(spark_rows(topic.late_messages(spark, f"{data_root()}/{folder}")), want)
+
+
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
+def test_frame_rate_check(spark, folder):
+    fps = {r["camera"]: r["fps"] for r in pq.read_table(f"{data_root()}/{folder}/cameras.parquet").to_pylist()}
+    acc = defaultdict(int)
+    for v in _distinct_first(folder):
+        c, ts, veh, fid, el, cam, dets = decode(v)
+        if not c and cam is not None and ts is not None:
+            acc[(cam, ts.replace(second=0))] += 1
+    want = []
+    for (cam, m), n in acc.items():
+        e = fps.get(cam)
+        want.append(tuple(_norm(x) for x in (cam, m, n, n / 60.0, e, None if e is None else n / 60.0 / e)))
+    assert_same_rows(spark_rows(topic.frame_rate_check(spark, f"{data_root()}/{folder}")), want)
+
+
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
+def test_presence_gaps(spark, folder):
+    listed = {r["camera"] for r in pq.read_table(f"{data_root()}/{folder}/cameras.parquet").to_pylist()}
+    minutes = defaultdict(set)
+    for r in raw_rows(folder):
+        c, ts, veh, fid, el, cam, dets = decode(r["value"])
+        if not c and cam in listed and ts is not None:
+            minutes[cam].add(ts.replace(second=0))
+    want = []
+    for cam, ms in minutes.items():
+        lo, hi = min(ms), max(ms)
+        gap, prev_missing, m = 0, False, lo
+        while m <= hi:
+            missing = m not in ms
+            if missing and not prev_missing:
+                gap += 1
+            if missing:
+                want.append(tuple(_norm(x) for x in (cam, m, gap)))
+            prev_missing = missing
+            m += dt.timedelta(minutes=1)
+    assert_same_rows(spark_rows(topic.presence_gaps(spark, f"{data_root()}/{folder}")), want)
+
+
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
+def test_producer_runs(spark, folder):
+    recs = defaultdict(list)
+    for v, (kts, kp, ko) in _distinct_first(folder).items():
+        c, ts, veh, fid, el, cam, dets = decode(v)
+        if not c and cam is not None and ts is not None and fid is not None:
+            recs[cam].append((ts, fid, kts, ko, kp))
+    want = []
+    for cam, rs in recs.items():
+        rs.sort()
+        runs, prev = [], None
+        for r in rs:
+            if prev is None or r[1] < prev:
+                runs.append([])
+            runs[-1].append(r)
+            prev = r[1]
+        for i, run in enumerate(runs, 1):
+            fids = [r[1] for r in run]
+            want.append(tuple(_norm(x) for x in (cam, i, min(r[0] for r in run), max(r[0] for r in run), min(fids),
+                                                 max(fids), len(run), max(fids) - min(fids) + 1 - len(set(fids)))))
+    assert_same_rows(spark_rows(topic.producer_runs(spark, f"{data_root()}/{folder}")), want)
