@@ -1,20 +1,13 @@
-"""Shared fixtures: a local Spark session, table folders and DuckDB over them."""
+"""Shared fixtures: a local Spark session for the tests."""
 
 from __future__ import annotations
 
-import math
-import os
 import tempfile
 
 import pytest
 from pyspark.sql import SparkSession
 
 from camtrail.session import DEFAULT_CONF
-from camtrail.sources.tables import TABLES
-
-
-def data_root() -> str:
-    return os.environ["TEST_DATA_DIR"]
 
 
 @pytest.fixture(scope="session")
@@ -28,70 +21,3 @@ def spark():
     s.sparkContext.setLogLevel("ERROR")
     yield s
     s.stop()
-
-
-def duck(data_dir: str):
-    import duckdb
-
-    con = duckdb.connect()
-    con.execute("SET TimeZone='UTC'")
-    for t in TABLES:
-        con.execute(f"CREATE VIEW {t} AS SELECT * FROM read_parquet('{data_dir}/{t}.parquet')")
-    return con
-
-
-def _norm(v):
-    if v is None:
-        return None
-    if isinstance(v, float):
-        if math.isnan(v):
-            return "NaN"
-        return round(v, 6)
-    if hasattr(v, "asDict"):
-        return tuple(_norm(x) for x in v.asDict(recursive=False).values())
-    if isinstance(v, dict):
-        return tuple(_norm(x) for x in v.values())
-    if isinstance(v, (list, tuple)):
-        return tuple(_norm(x) for x in v)
-    if hasattr(v, "tolist") and not isinstance(v, (str, bytes)):
-        return _norm(v.tolist())
-    if hasattr(v, "to_pydatetime"):
-        v = v.to_pydatetime()
-    if hasattr(v, "tzinfo") and getattr(v, "tzinfo", None) is not None:
-        v = v.replace(tzinfo=None)
-    if hasattr(v, "isoformat"):
-        return v.isoformat()
-    return v
-
-
-def _key(row):
-    return tuple((x is None, "" if x is None else str(x)) for x in row)
-
-
-def spark_rows(df):
-    return [tuple(_norm(x) for x in r) for r in df.collect()]
-
-
-def duck_rows(con, sql, columns):
-    res = con.execute(sql)
-    names = [d[0] for d in res.description]
-    data = res.fetchall()
-    idx = [names.index(c) for c in columns]
-    return [tuple(_norm(r[i]) for i in idx) for r in data]
-
-
-def close(a, b, tol=1e-6):
-    if isinstance(a, float) and isinstance(b, float):
-        return abs(a - b) <= tol * max(1.0, abs(a), abs(b))
-    if isinstance(a, tuple) and isinstance(b, tuple):
-        return len(a) == len(b) and all(close(x, y, tol) for x, y in zip(a, b))
-    if isinstance(a, (int, float)) and isinstance(b, (int, float)) and not isinstance(a, bool):
-        return abs(a - b) <= tol * max(1.0, abs(a), abs(b))
-    return a == b
-
-
-def assert_same_rows(got, want):
-    assert len(got) == len(want), f"row count {len(got)} != {len(want)}"
-    g, w = sorted(got, key=_key), sorted(want, key=_key)
-    bad = [(x, y) for x, y in zip(g, w) if not close(x, y)]
-    assert not bad, f"{len(bad)} rows differ, first: {bad[:3]}"

@@ -15,7 +15,7 @@ from camtrail.operators.decode import decode_messages
 from camtrail.plans import catalogue as cat_jobs
 from camtrail.plans import lake, motion
 from camtrail.sources import tables as t
-from conftest import data_root
+from row_compare import data_root
 
 
 @pytest.fixture(scope="module")

@@ -9,7 +9,7 @@ from __future__ import annotations
 import pytest
 
 from camtrail.plans import job, reference_sql
-from conftest import assert_same_rows, data_root, duck, duck_rows, spark_rows
+from row_compare import assert_same_rows, data_root, duck, duck_rows, spark_rows
 
 CASES = sorted(reference_sql())
 

@@ -18,7 +18,7 @@ import pyarrow.parquet as pq
 import pytest
 
 from camtrail.plans import topic
-from conftest import assert_same_rows, data_root, spark_rows, _norm
+from row_compare import assert_same_rows, data_root, spark_rows, _norm
 
 TS = re.compile(r"\d{4}-\d{2}-\d{2}T\d{2}:\d{2}:\d{2}")
 I32 = 2 ** 31
