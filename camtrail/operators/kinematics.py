@@ -20,9 +20,10 @@ VELOCITY_DIVISOR = 30.0
 
 
 # Rows tied on (timestamp, frame_id, det_idx, ingested_at) but different
-# elsewhere are ordered by their remaining columns, so results are deterministic.
-TIE_BREAK = ["x_min", "y_min", "x_max", "y_max", "confiance", "class_name", "vehicles", "elapsed_time_sec",
-             "date", "period"]
+# elsewhere are ordered by the values the track outputs depend on (box and
+# capture time), so results are deterministic while scans still read only
+# the columns a job needs.
+TIE_BREAK = ["x_min", "y_min", "x_max", "y_max", "elapsed_time_sec"]
 
 
 def track_order():

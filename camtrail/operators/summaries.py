@@ -151,15 +151,21 @@ def trajectories(detections: DataFrame) -> DataFrame:
 def track_filter(detections: DataFrame, track: int = 1, camera: str | None = None) -> DataFrame:
     """All detections of one track id in trajectory order, numbered from 0.
 
-    The equality filters reach the Parquet scan; the numbering is a window
-    over the selected track only.
+    The equality filters reach the Parquet scan.  Positions come from the
+    bucketed sequence helper over hours of frame time, so even a track id
+    holding a large share of the lake is numbered by many tasks.
     """
+    from camtrail.functions.sequence import hour_bucket, sequence
+
     rows = detections.filter(F.col("track_id") == F.lit(int(track)))
     if camera is not None:
         rows = rows.filter(F.col("camera") == F.lit(camera))
-    w = Window.orderBy(F.col("timestamp").asc_nulls_last(), "frame_id", "det_idx", "camera", "ingested_at")
-    return rows.select(
-        (F.row_number().over(w) - 1).cast("long").alias("seq"), "camera", "timestamp", "frame_id", "det_idx",
+    order = [F.col("timestamp").asc_nulls_last(), F.col("frame_id").asc_nulls_first(),
+             F.col("det_idx").asc_nulls_first(), F.col("camera").asc_nulls_first(),
+             F.col("ingested_at").asc_nulls_first()]
+    s = sequence(rows, [], order, hour_bucket("timestamp"))
+    return s.select(
+        F.col("_pos").cast("long").alias("seq"), "camera", "timestamp", "frame_id", "det_idx",
         centre("x_min", "x_max").alias("x_centre"), centre("y_min", "y_max").alias("y_centre"), "confiance")
 
 

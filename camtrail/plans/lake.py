@@ -142,10 +142,7 @@ w AS (
   WINDOW tw AS (PARTITION BY camera, track_id
                 ORDER BY timestamp ASC NULLS LAST, frame_id ASC NULLS FIRST, det_idx ASC NULLS FIRST,
                          ingested_at ASC NULLS FIRST, x_min ASC NULLS FIRST, y_min ASC NULLS FIRST,
-                         x_max ASC NULLS FIRST, y_max ASC NULLS FIRST, confiance ASC NULLS FIRST,
-                         class_name COLLATE C ASC NULLS FIRST, vehicles ASC NULLS FIRST,
-                         elapsed_time_sec ASC NULLS FIRST, date COLLATE C ASC NULLS FIRST,
-                         period COLLATE C ASC NULLS FIRST)),
+                         x_max ASC NULLS FIRST, y_max ASC NULLS FIRST, elapsed_time_sec ASC NULLS FIRST)),
 k AS (
   SELECT *, COALESCE(x_centre - px1, 0.0) AS x_delta, COALESCE(y_centre - py1, 0.0) AS y_delta,
             COALESCE(px1 - px2, 0.0) AS pdx, COALESCE(py1 - py2, 0.0) AS pdy

@@ -1,7 +1,7 @@
 """Topic jobs against a brute-force decoder written with Python's json module.
 
 The raw values include NaN track ids, truncated texts, wrongly typed members
-and impossible timestamps; the reference decoder below states the decoding
+and impossible timestamps; the brute-force decoder below states the decoding
 rules record by record.
 """
 
