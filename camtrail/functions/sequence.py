@@ -43,7 +43,37 @@ def lag_name(c: str, j: int) -> str:
     return f"_lag{j}_{c}"
 
 
-def sequence(df: DataFrame, keys: list[str], order: list[Column], bucket: Column, *,
+class Order:
+    """A total order over named columns, each ascending with nulls first or last.
+
+    Items are column names (nulls first) or ``(name, "nulls_last")``.  The
+    same order is available as window sort columns and as a struct whose
+    natural ordering is identical, for use in ``max``/``min`` aggregates.
+    """
+
+    def __init__(self, *items):
+        self.items = [(i, False) if isinstance(i, str) else (i[0], i[1] == "nulls_last") for i in items]
+
+    def sort_cols(self) -> list[Column]:
+        return [F.col(c).asc_nulls_last() if last else F.col(c).asc_nulls_first() for c, last in self.items]
+
+    def key(self) -> Column:
+        fields = []
+        for i, (c, last) in enumerate(self.items):
+            if last:
+                fields.append(F.col(c).isNull().alias(f"n{i}"))
+            fields.append(F.col(c).alias(f"v{i}"))
+        return F.struct(*fields)
+
+    def names(self) -> list[str]:
+        return [c for c, _ in self.items]
+
+
+KEY = "_seq_key"
+BUCKET = "_bucket"
+
+
+def sequence(df: DataFrame, keys: list[str], order: Order, bucket: Column, *,
              lag_cols: list[str] = (), depth: int = 1, window_cols: list[str] = (),
              window_len: int = 0, sum_cols: list[str] = ()) -> DataFrame:
     """Number each key's rows in ``order`` and add exact lags, windows and positions.
@@ -58,17 +88,27 @@ def sequence(df: DataFrame, keys: list[str], order: list[Column], bucket: Column
       start of a key);
     * ``_cum_{c}`` for ``c`` in ``sum_cols``: the running sum of ``c`` over the
       key's rows up to and including this one.
+
+    The key columns are packed into one struct column (struct equality treats
+    nulls as equal), which is both the window partitioning and the join key of
+    the per-bucket table, so the join back reuses the window's shuffle.  With
+    one row of look-back the per-bucket table comes from partial aggregates of
+    the input (a count and the greatest order struct), a shuffle of one row
+    per (key, bucket) and task.
     """
     lag_cols, window_cols, sum_cols = list(lag_cols), list(window_cols), list(sum_cols)
     if window_len:
         depth = max(depth, window_len - 1)
     carry_cols = list(dict.fromkeys(lag_cols + window_cols))
-    b = "_bucket"
-    key_cols = [F.col(k) for k in keys]
-    data = df.withColumn(b, bucket)
-    w = Window.partitionBy(*key_cols, F.col(b)).orderBy(*order)
-    w_all = Window.partitionBy(*key_cols, F.col(b))
-    cols = {"_rn": F.row_number().over(w), "_cnt": F.count(F.lit(1)).over(w_all)}
+    keyed = df.withColumns({KEY: F.struct(*[F.col(k) for k in keys]) if keys else F.lit(0), BUCKET: bucket})
+    w = Window.partitionBy(KEY, BUCKET).orderBy(*order.sort_cols())
+    w_all = Window.partitionBy(KEY, BUCKET)
+    fast = depth == 1 and not window_len
+    cols = {"_rn": F.row_number().over(w)}
+    if not fast:
+        cols["_cnt"] = F.count(F.lit(1)).over(w_all)
+        for c in sum_cols:
+            cols[f"_bsum_{c}"] = F.sum(F.col(c)).over(w_all)
     for c in lag_cols:
         for j in range(1, depth + 1):
             cols[lag_name(c, j)] = F.lag(F.col(c), j).over(w)
@@ -77,49 +117,46 @@ def sequence(df: DataFrame, keys: list[str], order: list[Column], bucket: Column
     if window_len:
         cols["_win_in"] = F.collect_list(F.struct(*[F.col(c) for c in window_cols])).over(
             w.rowsBetween(-(window_len - 1), 0))
-    data = data.withColumns(cols)
-
-    # Per (key, bucket): size, last `depth` rows, sums.
-    row = F.struct(F.col("_rn"), *[F.col(c) for c in carry_cols])
-    per_bucket = (data.filter(F.col("_rn") > F.col("_cnt") - depth)
-                  .groupBy(*keys, b)
-                  .agg(F.first("_cnt").alias("_n"),
-                       F.sort_array(F.collect_list(row)).alias("_tail")))
-    if sum_cols:
-        sums = data.groupBy(*keys, b).agg(*[F.sum(c).alias(f"_bsum_{c}") for c in sum_cols])
-        cond0 = F.col(b) == F.col("_s_b")
-        for k in keys:
-            cond0 = cond0 & F.col(k).eqNullSafe(F.col(f"_s_{k}"))
-        sums = sums.select(*[F.col(k).alias(f"_s_{k}") for k in keys], F.col(b).alias("_s_b"),
-                           *[f"_bsum_{c}" for c in sum_cols])
-        per_bucket = per_bucket.join(sums, cond0, "left").drop(*[f"_s_{k}" for k in keys], "_s_b")
-    wb = Window.partitionBy(*key_cols).orderBy(F.col(b))
+    data = keyed.withColumns(cols)
+
+    def carried(s):
+        return F.struct(*[s[c].alias(c) for c in carry_cols])
+
+    if fast:
+        aggs = [F.count(F.lit(1)).alias("_n"), *[F.sum(c).alias(f"_bsum_{c}") for c in sum_cols]]
+        if carry_cols:
+            aggs.append(F.max(F.struct(order.key().alias("_o"), *[F.col(c) for c in carry_cols])).alias("_last"))
+        per_bucket = keyed.groupBy(KEY, BUCKET).agg(*aggs)
+        tail = F.array(carried(F.col("_last"))) if carry_cols else None
+    else:
+        row = F.struct(F.col("_rn"), *[F.col(c) for c in carry_cols])
+        per_bucket = (data.filter(F.col("_rn") > F.col("_cnt") - depth).groupBy(KEY, BUCKET)
+                      .agg(F.first("_cnt").alias("_n"), F.sort_array(F.collect_list(row)).alias("_tail"),
+                           *[F.first(f"_bsum_{c}").alias(f"_bsum_{c}") for c in sum_cols]))
+        tail = F.transform(F.col("_tail"), carried) if carry_cols else None
+
+    wb = Window.partitionBy(KEY).orderBy(BUCKET)
     before = wb.rowsBetween(Window.unboundedPreceding, -1)
-    recent = wb.rowsBetween(-depth, -1)
-    tails = F.flatten(F.collect_list("_tail").over(recent))
-    tails = F.transform(tails, lambda s: F.struct(*[s[c].alias(c) for c in carry_cols]))
-    per_bucket = per_bucket.withColumns({
-        "_start": F.coalesce(F.sum("_n").over(before), F.lit(0)).cast("long"),
-        "_tails": tails,
-        **{f"_before_{c}": F.coalesce(F.sum(f"_bsum_{c}").over(before), F.lit(0)) for c in sum_cols},
-    })
-    keep = F.slice(F.col("_tails"), F.greatest(F.size("_tails") - depth + 1, F.lit(1)), depth)
-    elem_type = per_bucket.schema["_tails"].dataType.elementType
-    pad = F.array_repeat(F.lit(None).cast(elem_type), F.lit(depth) - F.size(keep))
-    per_bucket = per_bucket.select(*[F.col(k).alias(f"_k_{k}") for k in keys], F.col(b).alias("_k_b"),
-                                   "_start", F.concat(pad, keep).alias("_carry"),
-                                   *[f"_before_{c}" for c in sum_cols])
-
-    cond = F.col(b) == F.col("_k_b")
-    for k in keys:
-        cond = cond & F.col(k).eqNullSafe(F.col(f"_k_{k}"))
-    out = data.join(per_bucket, cond, "left")
+    per_cols = {"_start": F.coalesce(F.sum("_n").over(before), F.lit(0)).cast("long"),
+                **{f"_before_{c}": F.coalesce(F.sum(f"_bsum_{c}").over(before), F.lit(0)) for c in sum_cols}}
+    if carry_cols:
+        per_cols["_tails"] = F.flatten(F.collect_list(tail).over(wb.rowsBetween(-depth, -1)))
+    per_bucket = per_bucket.withColumns(per_cols)
+    keep_cols = [KEY, BUCKET, "_start", *[f"_before_{c}" for c in sum_cols]]
+    if carry_cols:
+        keep = F.slice(F.col("_tails"), F.greatest(F.size("_tails") - depth + 1, F.lit(1)), depth)
+        elem_type = per_bucket.schema["_tails"].dataType.elementType
+        pad = F.array_repeat(F.lit(None).cast(elem_type), F.lit(depth) - F.size(keep))
+        per_bucket = per_bucket.withColumn("_carry", F.concat(pad, keep))
+        keep_cols.append("_carry")
+    out = data.join(per_bucket.select(*keep_cols), [KEY, BUCKET], "left")
+
     fixes = {"_pos": F.col("_start") + F.col("_rn") - 1}
     for c in lag_cols:
         for j in range(1, depth + 1):
             # Row rn of the bucket reads carried entry depth - j + rn when rn <= j.
-            carried = F.element_at(F.col("_carry"), F.lit(depth - j) + F.col("_rn"))[c]
-            fixes[lag_name(c, j)] = F.when(F.col("_rn") > j, F.col(lag_name(c, j))).otherwise(carried)
+            from_carry = F.element_at(F.col("_carry"), F.lit(depth - j) + F.col("_rn"))[c]
+            fixes[lag_name(c, j)] = F.when(F.col("_rn") > j, F.col(lag_name(c, j))).otherwise(from_carry)
     if window_len:
         need = F.greatest(F.lit(window_len) - F.col("_rn"), F.lit(0))
         head = F.filter(F.slice(F.col("_carry"), F.lit(depth + 1) - need, need), lambda s: s.isNotNull())
@@ -128,8 +165,9 @@ def sequence(df: DataFrame, keys: list[str], order: list[Column], bucket: Column
     for c in sum_cols:
         fixes[f"_cum_{c}"] = F.col(f"_before_{c}") + F.coalesce(F.col(f"_run_{c}"), F.lit(0))
     out = out.withColumns(fixes)
-    return out.drop(*[f"_k_{k}" for k in keys], "_k_b", "_start", "_carry", "_cnt", "_win_in", b,
-                    *[f"_before_{c}" for c in sum_cols], *[f"_run_{c}" for c in sum_cols])
+    drop = [KEY, BUCKET, "_start", "_carry", "_cnt", "_win_in",
+            *[f"_before_{c}" for c in sum_cols], *[f"_run_{c}" for c in sum_cols], *[f"_bsum_{c}" for c in sum_cols]]
+    return out.drop(*[c for c in drop if c in out.columns])
 
 
 def drop_helpers(df: DataFrame) -> DataFrame:

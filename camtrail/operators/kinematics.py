@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from camtrail.functions.exprs import centre, clean_mean
-from camtrail.functions.sequence import hour_bucket, lag_name, sequence
+from camtrail.functions.sequence import Order, hour_bucket, lag_name, sequence
 
 TRACK_KEYS = ["camera", "track_id"]
 # The dashboard divides the per-frame displacement by this constant.
@@ -26,10 +26,8 @@ VELOCITY_DIVISOR = 30.0
 TIE_BREAK = ["x_min", "y_min", "x_max", "y_max", "elapsed_time_sec"]
 
 
-def track_order():
-    return ([F.col("timestamp").asc_nulls_last(), F.col("frame_id").asc_nulls_first(),
-             F.col("det_idx").asc_nulls_first(), F.col("ingested_at").asc_nulls_first()]
-            + [F.col(c).asc_nulls_first() for c in TIE_BREAK])
+def track_order() -> Order:
+    return Order(("timestamp", "nulls_last"), "frame_id", "det_idx", "ingested_at", *TIE_BREAK)
 
 
 def with_centres(df: DataFrame) -> DataFrame:

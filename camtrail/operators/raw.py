@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from camtrail.functions.exprs import seconds_between
-from camtrail.functions.sequence import hour_bucket, int_bucket, lag_name, sequence
+from camtrail.functions.sequence import Order, hour_bucket, int_bucket, lag_name, sequence
 from camtrail.operators.decode import decode_messages
 
 OFFSET_BUCKET = 1 << 20
@@ -66,7 +66,7 @@ def offset_gaps(raw: DataFrame) -> DataFrame:
     """
     present = (raw.groupBy("topic", "kafka_partition", "kafka_offset")
                .agg(F.min("kafka_ts").alias("kafka_ts")))
-    s = sequence(present, ["topic", "kafka_partition"], [F.col("kafka_offset")],
+    s = sequence(present, ["topic", "kafka_partition"], Order("kafka_offset"),
                  int_bucket("kafka_offset", OFFSET_BUCKET), lag_cols=["kafka_offset", "kafka_ts"])
     prev_off, prev_ts = F.col(lag_name("kafka_offset", 1)), F.col(lag_name("kafka_ts", 1))
     return (s.filter(prev_off.isNotNull() & (F.col("kafka_offset") > prev_off + 1))
@@ -135,7 +135,7 @@ def producer_runs(raw: DataFrame) -> DataFrame:
     d = (decoded_distinct(raw)
          .filter(F.col("camera").isNotNull() & F.col("timestamp").isNotNull() & F.col("frame_id").isNotNull())
          .select("camera", "timestamp", "frame_id", "kafka_ts", "kafka_offset", "kafka_partition"))
-    order = [F.col("timestamp"), F.col("frame_id"), F.col("kafka_ts"), F.col("kafka_offset"), F.col("kafka_partition")]
+    order = Order("timestamp", "frame_id", "kafka_ts", "kafka_offset", "kafka_partition")
     s1 = sequence(d, ["camera"], order, hour_bucket("timestamp"), lag_cols=["frame_id"])
     prev = F.col(lag_name("frame_id", 1))
     flagged = s1.select("camera", "timestamp", "frame_id", "kafka_ts", "kafka_offset", "kafka_partition",
@@ -175,7 +175,7 @@ def stream_silences(raw: DataFrame, limit_sec: int = 60) -> DataFrame:
 
 def silences(times: DataFrame, limit_sec: int = 60) -> DataFrame:
     """Gaps above ``limit_sec`` between consecutive distinct (camera, timestamp) rows."""
-    s = sequence(times, ["camera"], [F.col("timestamp")], hour_bucket("timestamp"), lag_cols=["timestamp"])
+    s = sequence(times, ["camera"], Order("timestamp"), hour_bucket("timestamp"), lag_cols=["timestamp"])
     prev = F.col(lag_name("timestamp", 1))
     secs = (F.unix_seconds("timestamp") - F.unix_seconds(prev)).cast("long")
     return (s.filter(prev.isNotNull() & (seconds_between("timestamp", prev) > F.lit(float(limit_sec))))
@@ -193,11 +193,11 @@ def presence_gaps(raw: DataFrame, cameras: DataFrame) -> DataFrame:
     listed = cameras.select("camera").distinct()
     minutes = (_camera_times(raw).select("camera", F.date_trunc("minute", "timestamp").alias("timestamp"))
                .distinct().join(listed, "camera", "left_semi"))
-    s = sequence(minutes, ["camera"], [F.col("timestamp")], hour_bucket("timestamp"), lag_cols=["timestamp"])
+    s = sequence(minutes, ["camera"], Order("timestamp"), hour_bucket("timestamp"), lag_cols=["timestamp"])
     prev = F.col(lag_name("timestamp", 1))
     gaps = (s.filter(prev.isNotNull() & (F.col("timestamp") > prev + F.expr("INTERVAL 1 MINUTE")))
             .select("camera", prev.alias("_after"), F.col("timestamp").alias("_before")))
-    gs = sequence(gaps, ["camera"], [F.col("_after")], hour_bucket("_after"))
+    gs = sequence(gaps, ["camera"], Order("_after"), hour_bucket("_after"))
     slots = F.sequence(F.col("_after") + F.expr("INTERVAL 1 MINUTE"), F.col("_before") - F.expr("INTERVAL 1 MINUTE"),
                        F.expr("INTERVAL 1 MINUTE"))
     return gs.select("camera", F.explode(slots).alias("slot"), (F.col("_pos") + 1).cast("int").alias("gap_no"))

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from camtrail.functions.exprs import round_half_even
-from camtrail.functions.sequence import int_bucket, lag_name, sequence
+from camtrail.functions.sequence import Order, int_bucket, lag_name, sequence
 from camtrail.schemas import DETECTION_KEY_PREFIX, KV_PAYLOAD, KV_TS_FORMAT
 
 TTL_SEC = 900
@@ -178,8 +178,8 @@ def kv_live_keys_timeline(writes: DataFrame, ttl_sec: int = TTL_SEC) -> DataFram
                     F.coalesce("writes", F.lit(0)).cast("long").alias("writes")))
 
 
-def _kv_track_order():
-    return [F.col(c).asc_nulls_first() for c in ("frame_id", "det_idx", "camera", "timestamp", "key")]
+def _kv_track_order() -> Order:
+    return Order("frame_id", "det_idx", "camera", "timestamp", "key")
 
 
 def kv_track_kinematics(payload: DataFrame) -> DataFrame:

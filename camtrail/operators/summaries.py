@@ -155,14 +155,12 @@ def track_filter(detections: DataFrame, track: int = 1, camera: str | None = Non
     bucketed sequence helper over hours of frame time, so even a track id
     holding a large share of the lake is numbered by many tasks.
     """
-    from camtrail.functions.sequence import hour_bucket, sequence
+    from camtrail.functions.sequence import Order, hour_bucket, sequence
 
     rows = detections.filter(F.col("track_id") == F.lit(int(track)))
     if camera is not None:
         rows = rows.filter(F.col("camera") == F.lit(camera))
-    order = [F.col("timestamp").asc_nulls_last(), F.col("frame_id").asc_nulls_first(),
-             F.col("det_idx").asc_nulls_first(), F.col("camera").asc_nulls_first(),
-             F.col("ingested_at").asc_nulls_first()]
+    order = Order(("timestamp", "nulls_last"), "frame_id", "det_idx", "camera", "ingested_at")
     s = sequence(rows, [], order, hour_bucket("timestamp"))
     return s.select(
         F.col("_pos").cast("long").alias("seq"), "camera", "timestamp", "frame_id", "det_idx",

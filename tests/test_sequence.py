@@ -11,7 +11,7 @@ import random
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
-from camtrail.functions.sequence import int_bucket, lag_name, sequence
+from camtrail.functions.sequence import Order, int_bucket, lag_name, sequence
 
 
 def _rows(n=400, seed=3):
@@ -28,7 +28,7 @@ def _rows(n=400, seed=3):
 def test_lags_positions_sums_and_windows_match_plain_window(spark):
     df = spark.createDataFrame(_rows(), "k string, k2 int, t long, v double, f int")
     keys = ["k", "k2"]
-    order = [F.col("t")]
+    order = Order("t")
     s = sequence(df, keys, order, int_bucket("t", 7), lag_cols=["v", "t"], depth=3,
                  window_cols=["t", "v"], window_len=4, sum_cols=["f"])
     w = Window.partitionBy(*keys).orderBy("t")
@@ -53,5 +53,25 @@ def test_lags_positions_sums_and_windows_match_plain_window(spark):
 
 def test_empty_input(spark):
     df = spark.createDataFrame([], "k string, t long, v double")
-    s = sequence(df, ["k"], [F.col("t")], int_bucket("t", 5), lag_cols=["v"])
+    s = sequence(df, ["k"], Order("t"), int_bucket("t", 5), lag_cols=["v"])
     assert s.count() == 0
+
+
+def test_one_row_lookback_matches_plain_window(spark):
+    df = spark.createDataFrame(_rows(500, seed=11), "k string, k2 int, t long, v double, f int")
+    s = sequence(df, ["k", "k2"], Order("t"), int_bucket("t", 5), lag_cols=["v"], sum_cols=["f"])
+    w = Window.partitionBy("k", "k2").orderBy("t")
+    ref = df.select("t", (F.row_number().over(w) - 1).alias("pos"), F.lag("v").over(w).alias("lv"),
+                    F.sum("f").over(w.rowsBetween(Window.unboundedPreceding, 0)).alias("cum"))
+    got = {r["t"]: r for r in s.collect()}
+    for r in ref.collect():
+        g = got[r["t"]]
+        assert (g["_pos"], g[lag_name("v", 1)], g["_cum_f"]) == (r["pos"], r["lv"], r["cum"])
+
+
+def test_nulls_last_order_key_matches_window(spark):
+    rows = [("a", None, 1.0), ("a", 3, 2.0), ("a", 1, 3.0), ("a", None, 4.0), ("a", 2, 5.0)]
+    df = spark.createDataFrame(rows, "k string, t long, v double")
+    s = sequence(df, ["k"], Order(("t", "nulls_last"), "v"), int_bucket("t", 1, nulls_last=True), lag_cols=["v"])
+    got = sorted((r["_pos"], r["v"], r[lag_name("v", 1)]) for r in s.collect())
+    assert got == [(0, 3.0, None), (1, 5.0, 3.0), (2, 2.0, 5.0), (3, 1.0, 2.0), (4, 4.0, 1.0)]
