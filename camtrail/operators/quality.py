@@ -161,3 +161,28 @@ def lake_upsert(detections: DataFrame) -> DataFrame:
     """The keyed lake table after merging every arrival."""
     empty = detections.limit(0)
     return merge_detections(empty, detections.select(*LAKE_COLUMNS))
+
+
+def merge_arrivals(spark, arrivals: DataFrame, table_root: str, quarantine_path: str,
+                   batch_col: str = "ingested_at", unit: str = "hour") -> DataFrame:
+    """Merge arrivals into a keyed lake table one ingestion ``unit`` at a time, in order.
+
+    Each batch is merged with :func:`merge_detections` into a new version of
+    the table (published atomically); rows with a null key column go to the
+    quarantine folder.  The batch list is the distinct ingestion hours, a
+    calendar-sized list; the data itself never passes through the driver.
+    Because the merge is associative and idempotent, replaying a batch (for
+    instance after a failure between two versions) leaves the table as it was.
+    """
+    from camtrail.sources import versioned
+
+    rows = arrivals.select(*LAKE_COLUMNS).withColumn("_batch", F.date_trunc(unit, batch_col))
+    lake_quarantine(rows.drop("_batch")).write.mode("overwrite").parquet(quarantine_path)
+    batches = [r["_batch"] for r in rows.select("_batch").distinct().orderBy("_batch").collect()]
+    for b in batches:
+        cond = F.col("_batch").isNull() if b is None else (F.col("_batch") == F.lit(b))
+        batch = rows.filter(cond).drop("_batch")
+        current = versioned.read_current(spark, table_root)
+        merged = merge_detections(current if current is not None else batch.limit(0), batch)
+        versioned.publish(merged, table_root, versioned.current_version(table_root) + 1)
+    return versioned.read_current(spark, table_root)

@@ -127,6 +127,14 @@ def kalman_tracks(spark, data_dir, gap_sec: int = 10):
     return models.kalman_tracks(t.detections(spark, data_dir), gap_sec)
 
 
+def archive_detection_report(spark, data_dir, archive_path: str):
+    """Write the report as Parquet partitioned by date (dynamic overwrite of the dates present)."""
+    report = sm.detection_report(t.detections(spark, data_dir))
+    (report.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+     .partitionBy("date").parquet(archive_path))
+    return report
+
+
 # Reference SQL (DuckDB dialect, tables registered as views under their names),
 # stating independently what each job above returns.
 
@@ -319,3 +327,4 @@ SELECT track_id, n_points, points, CAST(ROW_NUMBER() OVER (ORDER BY first_pos) -
        x_lo, x_hi, y_lo, y_hi
 FROM t, b
 """
+

@@ -56,6 +56,11 @@ def lake_upsert(spark, data_dir):
     return q.lake_upsert(t.detections(spark, data_dir))
 
 
+def lake_upsert_by_hour(spark, data_dir, table_root: str, quarantine_path: str):
+    """Merge the lake's arrivals hour by hour into a versioned keyed table."""
+    return q.merge_arrivals(spark, t.detections(spark, data_dir), table_root, quarantine_path)
+
+
 # Reference SQL (DuckDB dialect) for the jobs above.  NaN is tested through its
 # text form: DuckDB prunes Parquet row groups on an isnan() filter by min/max
 # statistics that leave NaN out.

@@ -156,3 +156,39 @@ def test_window_models(spark, d01):
     normal = [r for r in ae if r["label"] == "normal"]
     assert sum(1 for r in normal if r["anomaly"]) <= 0.05 * len(normal) + 1
     json.dumps([r["recon_error"] for r in ae[:5]])
+
+
+def test_hourly_merge_equals_one_shot_and_is_idempotent(spark, tmp_path):
+    from camtrail.operators import quality as q
+    from row_compare import assert_same_rows, spark_rows
+
+    det = t.detections(spark, f"{data_root()}/odd")
+    root = str(tmp_path / "table")
+    merged = q.merge_arrivals(spark, det, root, str(tmp_path / "quarantine"))
+    one_shot = q.lake_upsert(det)
+    assert_same_rows(spark_rows(merged), spark_rows(one_shot))
+    again = q.merge_detections(merged, det.limit(500).select(*q.LAKE_COLUMNS))
+    assert_same_rows(spark_rows(again), spark_rows(one_shot))
+    quarantined = spark.read.parquet(str(tmp_path / "quarantine")).count()
+    assert quarantined == det.filter("camera is null or timestamp is null or frame_id is null").count()
+
+
+def test_writer_jobs(spark, d01, tmp_path):
+    from camtrail.plans import quality as qj
+    from camtrail.plans import topic as tj
+
+    rep = lake.archive_detection_report(spark, d01, str(tmp_path / "report"))
+    assert spark.read.parquet(str(tmp_path / "report")).count() == rep.count()
+    counts = {r["reason"]: r["records"] for r in tj.quarantine_corrupt_messages(spark, d01, str(tmp_path / "q")).collect()}
+    assert sum(counts.values()) == tj.corrupt_messages(spark, d01).count()
+    motion.store_zscore_stats(spark, d01, str(tmp_path / "z"))
+    assert spark.read.parquet(str(tmp_path / "z")).count() == 1
+    motion.store_rbf_centroid(spark, d01, str(tmp_path / "c"), fit_date="2025-06-01")
+    assert spark.read.parquet(str(tmp_path / "c")).first()["fit_date"] is not None
+    motion.write_training_windows(spark, d01, str(tmp_path / "w"))
+    assert spark.read.parquet(str(tmp_path / "w")).count() == motion.labelled_windows(spark, d01).count()
+    qj.store_dq_checks(spark, d01, str(tmp_path / "dq"), run_date="2025-06-01")
+    assert spark.read.parquet(str(tmp_path / "dq")).count() == 8
+    qj.write_curated(spark, d01, str(tmp_path / "bad"), str(tmp_path / "good"))
+    total = spark.read.parquet(str(tmp_path / "bad")).count() + spark.read.parquet(str(tmp_path / "good")).count()
+    assert total == t.detections(spark, d01).count()
