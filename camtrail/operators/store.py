@@ -182,14 +182,16 @@ def _kv_track_order() -> Order:
     return Order("frame_id", "det_idx", "camera", "timestamp", "key")
 
 
-def kv_track_kinematics(payload: DataFrame) -> DataFrame:
+def kv_track_kinematics(payload: DataFrame, by_camera: bool = False) -> DataFrame:
     """Displacement and velocity per track id (cameras not separated, as the dashboard does).
 
     Sorted by (frame_id, det_idx, camera, timestamp) inside a track; the
     sequence is bucketed by frame id ranges so a hot track id spreads out.
+    ``by_camera`` makes a track (camera, track_id) instead.
     """
     rows = payload.filter(F.col("track_id").isNotNull())
-    s = sequence(rows, ["track_id"], _kv_track_order(), int_bucket("frame_id", 4096),
+    keys = ["camera", "track_id"] if by_camera else ["track_id"]
+    s = sequence(rows, keys, _kv_track_order(), int_bucket("frame_id", 4096),
                  lag_cols=["x_centre", "y_centre"])
     dx = F.coalesce(F.col("x_centre") - F.col(lag_name("x_centre", 1)), F.lit(0.0))
     dy = F.coalesce(F.col("y_centre") - F.col(lag_name("y_centre", 1)), F.lit(0.0))
@@ -217,6 +219,11 @@ def track_index(payload: DataFrame) -> DataFrame:
         "track_id", "idx", F.pmod("idx", F.lit(PALETTE_SIZE)).cast("int").alias("color_index"), "rows")
 
 
+def scatter_points(payload: DataFrame) -> DataFrame:
+    """The dashboard's scatter of live detections: centre, track and confidence."""
+    return payload.select("x_centre", "y_centre", "track_id", "confiance")
+
+
 def recent_by_time(payload: DataFrame, n: int = DASHBOARD_TAIL) -> DataFrame:
     """The ``n`` newest live detections by frame time (a top-n, no full sort)."""
     order = [F.col(c).desc_nulls_last() for c in ("timestamp", "frame_id", "det_idx", "camera", "key")]

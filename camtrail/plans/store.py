@@ -58,6 +58,11 @@ def track_index(spark, data_dir):
     return st.track_index(st.kv_payload(t.kv_writes(spark, data_dir)))
 
 
+def scatter_points(spark, data_dir):
+    """Centre, track and confidence of every live detection, as the dashboard plots them."""
+    return st.scatter_points(st.kv_payload(t.kv_writes(spark, data_dir)))
+
+
 def recent_by_time(spark, data_dir, n: int = st.DASHBOARD_TAIL):
     """Newest live detections by frame time."""
     return st.recent_by_time(st.kv_payload(t.kv_writes(spark, data_dir)), n)
@@ -204,3 +209,7 @@ SELECT track_id, round_even(x_centre * 100, 0) / 100 AS x_centre, round_even(y_c
        round_even(CAST(confiance AS DOUBLE) * 100, 0) / 100 AS confiance, det_idx, camera, timestamp
 FROM tail
 """
+
+SCATTER_POINTS_SQL = _PAYLOAD + """
+SELECT x_centre, y_centre, track_id, confiance FROM payload
+"""

@@ -79,14 +79,19 @@ def read_detection_csv(spark: SparkSession, path: str, with_det_idx: bool = Fals
             .option("mode", "PERMISSIVE").csv(path))
 
 
-def kv_rows(flat: DataFrame) -> DataFrame:
+def kv_rows(flat: DataFrame, include_camera: bool = False) -> DataFrame:
     """Key and JSON value of each flat detection; rows without a frame time get no key.
 
-    The key omits the camera (tracks of two cameras in one second share it).
+    By default the key omits the camera, so tracks of two cameras in one
+    second share it and the later write hides the other; ``include_camera``
+    adds the camera (``detection:<camera>:<time>:<track>``) to keep both.
     The value holds the flat columns, null members left out, with the frame
     time written 'yyyy-MM-ddTHH:mm:ss.000Z'.
     """
-    key = F.concat(F.lit(DETECTION_KEY_PREFIX), F.date_format("timestamp", KV_KEY_TS_FORMAT), F.lit(":"),
+    parts = [F.lit(DETECTION_KEY_PREFIX)]
+    if include_camera:
+        parts += [F.col("camera"), F.lit(":")]
+    key = F.concat(*parts, F.date_format("timestamp", KV_KEY_TS_FORMAT), F.lit(":"),
                    F.col("track_id").cast("string"))
     payload = F.struct(*[F.date_format("timestamp", "yyyy-MM-dd'T'HH:mm:ss.SSS'Z'").alias("timestamp")
                          if c == "timestamp" else F.col(c) for c in FLAT_COLUMNS])
