@@ -184,5 +184,5 @@ def merge_arrivals(spark, arrivals: DataFrame, table_root: str, quarantine_path:
         batch = rows.filter(cond).drop("_batch")
         current = versioned.read_current(spark, table_root)
         merged = merge_detections(current if current is not None else batch.limit(0), batch)
-        versioned.publish(merged, table_root, versioned.current_version(table_root) + 1)
+        versioned.publish(merged, table_root, versioned.current_version(spark, table_root) + 1)
     return versioned.read_current(spark, table_root)

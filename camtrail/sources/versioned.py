@@ -1,50 +1,62 @@
 """Tables replaced as a whole: versioned folders behind a pointer file.
 
 A writer puts each new version in its own folder and then swaps the pointer
-with an atomic rename, so readers see either the old or the new complete
-version.  The pointer is a one-line text file holding the version's path.
+(a one-line text file holding the version's path) by writing a temporary
+file and renaming it over the old one, through Hadoop's FileSystem API so
+the same code works on local disk, HDFS and object stores.  On file systems
+with atomic rename (local, HDFS) readers see either the old or the new
+complete version, never a half-written one.
 """
 
 from __future__ import annotations
 
-import os
-
 from pyspark.sql import DataFrame, SparkSession
 
 POINTER = "_CURRENT"
 
 
-def _local(path: str) -> str:
-    return path[len("file:"):] if path.startswith("file:") else path
+def _fs(spark: SparkSession, path: str):
+    jvm = spark.sparkContext._jvm
+    p = jvm.org.apache.hadoop.fs.Path(path)
+    return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), p
 
 
 def publish(df: DataFrame, root: str, version: int) -> str:
     """Write ``df`` as version ``version`` under ``root`` and make it current."""
-    folder = f"{root.rstrip('/')}/v={version:012d}"
+    spark = df.sparkSession
+    root = root.rstrip("/")
+    folder = f"{root}/v={version:012d}"
     df.write.mode("overwrite").parquet(folder)
-    local = _local(root)
-    os.makedirs(local, exist_ok=True)
-    tmp = f"{local}/{POINTER}.tmp"
-    with open(tmp, "w") as fh:
-        fh.write(folder)
-    os.replace(tmp, f"{local}/{POINTER}")
+    fs, tmp = _fs(spark, f"{root}/{POINTER}.tmp")
+    out = fs.create(tmp, True)
+    out.write(bytearray(folder.encode("utf-8")))
+    out.close()
+    _, final = _fs(spark, f"{root}/{POINTER}")
+    if fs.exists(final):
+        fs.delete(final, False)
+    fs.rename(tmp, final)
     return folder
 
 
-def current(root: str) -> str | None:
+def current(spark: SparkSession, root: str) -> str | None:
     """Path of the current version, or None when nothing was published."""
-    p = f"{_local(root)}/{POINTER}"
-    if not os.path.exists(p):
+    fs, p = _fs(spark, f"{root.rstrip('/')}/{POINTER}")
+    if not fs.exists(p):
         return None
-    with open(p) as fh:
-        return fh.read().strip()
+    stream = fs.open(p)
+    try:
+        reader = spark.sparkContext._jvm.java.io.BufferedReader(
+            spark.sparkContext._jvm.java.io.InputStreamReader(stream, "UTF-8"))
+        return reader.readLine().strip()
+    finally:
+        stream.close()
 
 
 def read_current(spark: SparkSession, root: str) -> DataFrame | None:
-    path = current(root)
+    path = current(spark, root)
     return spark.read.parquet(path) if path else None
 
 
-def current_version(root: str) -> int:
-    path = current(root)
+def current_version(spark: SparkSession, root: str) -> int:
+    path = current(spark, root)
     return int(path.rsplit("v=", 1)[1]) if path else -1
