@@ -96,8 +96,8 @@ def detection_report(detections: DataFrame) -> DataFrame:
     day = level(per_track, "date", ["date"]).select(*cols)
     total = level(per_track, "all", []).select(*cols)
     return (cam.unionByName(day).unionByName(total)
-            .withColumn("detections", F.col("detections").cast("long"))
-            .withColumn("null_timestamps", F.col("null_timestamps").cast("long")))
+            .withColumn("detections", F.coalesce(F.col("detections").cast("long"), F.lit(0).cast("long")))
+            .withColumn("null_timestamps", F.coalesce(F.col("null_timestamps").cast("long"), F.lit(0).cast("long"))))
 
 
 def approx_distinct_tracks(detections: DataFrame, rsd: float = 0.01) -> DataFrame:
