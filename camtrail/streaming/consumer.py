@@ -52,7 +52,12 @@ def start_ingest(spark: SparkSession, raw: DataFrame, csv_path: str, checkpoint:
                  console: bool = True) -> list[StreamingQuery]:
     """Append flat detections to a headerless CSV folder and print them, one query per sink."""
     ensure_utc(spark)
-    flat = stream_detections(raw, date, period).select(*OUTPUT_COLUMNS)
+    # Records read and undecodable records per micro-batch, reported in the
+    # query progress (``lastProgress["observedMetrics"]["ingest"]``).
+    decoded = decode_messages(raw).observe(
+        "ingest", F.count(F.lit(1)).alias("records"),
+        F.count(F.when(F.col("corrupt"), F.lit(1))).alias("corrupt"))
+    flat = flatten_detections(decoded, date, period).select(*OUTPUT_COLUMNS)
     queries = []
     csv = (flat.writeStream.format("csv").options(**CSV_OPTIONS).outputMode("append")
            .option("checkpointLocation", f"{checkpoint}/csv").option("path", csv_path))
