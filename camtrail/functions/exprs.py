@@ -48,10 +48,3 @@ def to_int_track(c) -> Column:
 def seconds_between(later, earlier) -> Column:
     """Difference of two timestamps in seconds as DOUBLE (microsecond exact)."""
     return (F.unix_micros(col(later)) - F.unix_micros(col(earlier))).cast("double") / F.lit(1e6)
-
-
-def null_safe_equal_all(cols_a, cols_b) -> Column:
-    cond = F.lit(True)
-    for a, b in zip(cols_a, cols_b):
-        cond = cond & col(a).eqNullSafe(col(b))
-    return cond

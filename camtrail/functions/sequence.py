@@ -168,8 +168,3 @@ def sequence(df: DataFrame, keys: list[str], order: Order, bucket: Column, *,
     drop = [KEY, BUCKET, "_start", "_carry", "_cnt", "_win_in",
             *[f"_before_{c}" for c in sum_cols], *[f"_run_{c}" for c in sum_cols], *[f"_bsum_{c}" for c in sum_cols]]
     return out.drop(*[c for c in drop if c in out.columns])
-
-
-def drop_helpers(df: DataFrame) -> DataFrame:
-    """Remove the ``_``-prefixed helper columns."""
-    return df.drop(*[c for c in df.columns if c.startswith("_")])

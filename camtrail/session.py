@@ -2,8 +2,6 @@
 
 from __future__ import annotations
 
-import uuid
-
 from pyspark.sql import SparkSession
 
 # Settings every job relies on: UTC wall clock for the one-second frame times,
@@ -68,8 +66,3 @@ def checkpoint_root(spark: SparkSession) -> str:
     if spark.sparkContext.getCheckpointDir() is None:
         spark.sparkContext.setCheckpointDir(root)
     return root.rstrip("/")
-
-
-def scratch_path(spark: SparkSession, purpose: str) -> str:
-    """A new, unique folder path under the checkpoint root for one run."""
-    return f"{checkpoint_root(spark)}/{purpose}-{uuid.uuid4().hex[:12]}"
