@@ -192,3 +192,17 @@ def test_writer_jobs(spark, d01, tmp_path):
     qj.write_curated(spark, d01, str(tmp_path / "bad"), str(tmp_path / "good"))
     total = spark.read.parquet(str(tmp_path / "bad")).count() + spark.read.parquet(str(tmp_path / "good")).count()
     assert total == t.detections(spark, d01).count()
+
+
+def test_classifier_beats_majority_on_held_out_tracks(spark):
+    """Train on 70% of labelled tracks, score the other 30% (split by a hash of the track)."""
+    windows = motion.labelled_windows(spark, f"{data_root()}/sf0.1").filter("label is not null").persist()
+    held_out = F.pmod(F.xxhash64("camera", "track_id"), F.lit(10)) >= 7
+    hidden = windows.withColumn("label", F.when(held_out, F.lit(None)).otherwise(F.col("label")))
+    pred = models.track_anomaly_classifier(hidden)
+    truth = windows.filter(held_out).select("camera", "track_id", "end_pos", F.col("label").alias("truth"))
+    scored = pred.join(truth, ["camera", "track_id", "end_pos"])
+    acc = scored.select(F.avg((F.col("predicted_label") == F.col("truth")).cast("double"))).first()[0]
+    test = windows.filter(held_out)
+    majority = test.groupBy("label").count().agg(F.max("count")).first()[0] / test.count()
+    assert acc > majority
