@@ -20,6 +20,25 @@ DEFAULT_CONF = {
 }
 
 
+def sizing_conf(input_bytes: int, target_partition_bytes: int = 128 << 20,
+                max_partition_bytes: int = 256 << 20) -> dict:
+    """Shuffle and scan sizes for an input of ``input_bytes``.
+
+    Shuffle partitions start at one per ``target_partition_bytes`` of input
+    (at least 200) so no reducer holds more than it can sort in memory;
+    adaptive execution then coalesces small ones and splits skewed ones
+    toward the same advisory size.  Scans split files at
+    ``max_partition_bytes``.
+    """
+    partitions = max(200, -(-int(input_bytes) // target_partition_bytes))
+    return {
+        "spark.sql.shuffle.partitions": str(partitions),
+        "spark.sql.adaptive.advisoryPartitionSizeInBytes": str(target_partition_bytes),
+        "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": str(4 * target_partition_bytes),
+        "spark.sql.files.maxPartitionBytes": str(max_partition_bytes),
+    }
+
+
 def build_session(app_name: str = "camtrail", master: str | None = None,
                   conf: dict | None = None) -> SparkSession:
     """Create (or reuse) a session with camtrail's defaults.
