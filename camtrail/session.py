@@ -21,16 +21,16 @@ DEFAULT_CONF = {
 
 
 def sizing_conf(input_bytes: int, target_partition_bytes: int = 128 << 20,
-                max_partition_bytes: int = 256 << 20) -> dict:
+                max_partition_bytes: int = 256 << 20, max_partitions: int = 32768) -> dict:
     """Shuffle and scan sizes for an input of ``input_bytes``.
 
     Shuffle partitions start at one per ``target_partition_bytes`` of input
-    (at least 200) so no reducer holds more than it can sort in memory;
+    (at least 200, at most ``max_partitions`` so the map-by-reduce block
+    count stays manageable; beyond that reducers grow and spill to disk);
     adaptive execution then coalesces small ones and splits skewed ones
-    toward the same advisory size.  Scans split files at
-    ``max_partition_bytes``.
+    toward the advisory size.  Scans split files at ``max_partition_bytes``.
     """
-    partitions = max(200, -(-int(input_bytes) // target_partition_bytes))
+    partitions = min(max_partitions, max(200, -(-int(input_bytes) // target_partition_bytes)))
     return {
         "spark.sql.shuffle.partitions": str(partitions),
         "spark.sql.adaptive.advisoryPartitionSizeInBytes": str(target_partition_bytes),
