@@ -153,29 +153,39 @@ def kv_live_keys_timeline(writes: DataFrame, ttl_sec: int = TTL_SEC) -> DataFram
     """Live detection keys and writes of the last minute at every whole minute.
 
     A write at t keeps its key live at the minute instants m with
-    t <= m < t + ttl: exactly ttl/60 instants starting at t rounded up to
-    the minute.  Writes are first reduced to distinct (key, minute) pairs,
-    then each pair is spread over its instants, deduplicated per (key, instant)
-    and counted per instant; the
-    calendar of instants is generated from the log's time range.
+    t <= m < t + ttl, which start at t rounded up to the minute (c).  Per key
+    the write minutes are reduced to distinct values; each c then covers the
+    instants from c up to the earlier of the key's next write minute and
+    c + ttl, so the ranges of one key never overlap and the live count at m is
+    a running sum of +1 / -1 events per minute.  The next write minute comes
+    from the bucketed sequence helper in descending time, so no key is ever
+    expanded minute by minute.
     """
     det = writes.filter(F.col("key").startswith(DETECTION_KEY_PREFIX)).select("key", "written_at")
-    steps = ttl_sec // 60
-    per_min = det.select("key", _ceil_minute(F.col("written_at")).alias("_m"))
-    writes_per = per_min.groupBy("_m").agg(F.count(F.lit(1)).alias("writes"))
-    live = (per_min.distinct()
-            .select("key", F.explode(F.sequence(F.col("_m"), F.col("_m") + F.make_dt_interval(
-                mins=F.lit(steps - 1)), F.expr("INTERVAL 1 MINUTE"))).alias("_m"))
-            .distinct()
-            .groupBy("_m").agg(F.count(F.lit(1)).alias("live_keys")))
+    ttl = F.make_dt_interval(secs=F.lit(ttl_sec))
+    per_min = det.select("key", _ceil_minute(F.col("written_at")).alias("_c"))
+    writes_per = per_min.groupBy("_c").agg(F.count(F.lit(1)).alias("writes"))
+    minutes = per_min.distinct().withColumn("_desc", -F.unix_seconds("_c"))
+    s = sequence(minutes, ["key"], Order("_desc"), F.floor(F.col("_desc") / 3600).cast("long"), lag_cols=["_c"])
+    nxt = F.col(lag_name("_c", 1))
+    end = F.when(nxt.isNotNull(), F.least(nxt, F.col("_c") + ttl)).otherwise(F.col("_c") + ttl)
+    events = s.select(F.col("_c").alias("_m"), F.lit(1).alias("_d")).unionByName(
+        s.select(end.alias("_m"), F.lit(-1).alias("_d")))
+    deltas = events.groupBy("_m").agg(F.sum("_d").alias("_d"))
     bounds = det.agg(F.date_trunc("minute", F.min("written_at")).alias("_lo"),
                      (F.date_trunc("minute", F.max("written_at")) + F.expr("INTERVAL 1 MINUTE")).alias("_hi"))
     spine = bounds.filter(F.col("_lo").isNotNull()).select(
         F.explode(F.sequence("_lo", "_hi", F.expr("INTERVAL 1 MINUTE"))).alias("minute"))
-    return (spine.join(live, spine["minute"] == live["_m"], "left").drop("_m")
-            .join(writes_per, spine["minute"] == writes_per["_m"], "left")
-            .select("minute", F.coalesce("live_keys", F.lit(0)).cast("long").alias("live_keys"),
-                    F.coalesce("writes", F.lit(0)).cast("long").alias("writes")))
+    # Events before the first instant still count toward it: fold them into the first minute.
+    lo = bounds.select(F.col("_lo")).scalar()
+    deltas = deltas.withColumn("_m", F.greatest(F.col("_m"), lo)).groupBy("_m").agg(F.sum("_d").alias("_d"))
+    # One row per minute of the calendar: the running sum runs over that small table.
+    running = F.sum(F.coalesce(F.col("_d"), F.lit(0))).over(
+        Window.orderBy("minute").rowsBetween(Window.unboundedPreceding, 0))
+    out = (spine.join(deltas, spine["minute"] == deltas["_m"], "left")
+           .select("minute", running.cast("long").alias("live_keys")))
+    return (out.join(writes_per, out["minute"] == writes_per["_c"], "left")
+            .select("minute", "live_keys", F.coalesce("writes", F.lit(0)).cast("long").alias("writes")))
 
 
 def _kv_track_order() -> Order:
