@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from camtrail.functions.joins import bounded_broadcast
 from camtrail.schemas import LAKE_COLUMNS
 
 # Row-level checks, in ascending name order (the order reasons are listed in).
@@ -19,10 +20,10 @@ BOX = ["x_min", "y_min", "x_max", "y_max"]
 def _with_known_class(detections: DataFrame, classes: DataFrame) -> DataFrame:
     """Flag rows whose class name is in the dictionary.
 
-    The class dictionary is a fixed list of a few dozen names, so it is
-    broadcast; the lake side is never shuffled for this lookup.
+    The class dictionary is a fixed list of a few dozen names: after a size
+    check it is broadcast, so the lake side is never shuffled for this lookup.
     """
-    names = F.broadcast(classes.select(F.col("class_name").alias("_known")).distinct())
+    names = bounded_broadcast(classes.select(F.col("class_name").alias("_known")).distinct())
     return (detections.join(names, detections["class_name"] == names["_known"], "left")
             .withColumn("_known", F.col("_known").isNotNull()))
 
@@ -97,7 +98,7 @@ def duplicate_detections(detections: DataFrame) -> DataFrame:
 
 def unknown_classes(tracker: DataFrame, classes: DataFrame) -> DataFrame:
     """Tracker class ids missing from the class dictionary, with counts."""
-    ids = F.broadcast(classes.select(F.col("class_id").alias("_id")))
+    ids = bounded_broadcast(classes.select(F.col("class_id").alias("_id")))
     rows = tracker.withColumn("class_id", F.col("class").try_cast("int"))
     unknown = rows.join(ids, rows["class_id"] == ids["_id"], "left_anti")
     tracked = F.col("track_id").isNotNull() & ~F.isnan("track_id")
