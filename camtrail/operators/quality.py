@@ -165,7 +165,7 @@ def lake_upsert(detections: DataFrame) -> DataFrame:
 
 
 def merge_arrivals(spark, arrivals: DataFrame, table_root: str, quarantine_path: str,
-                   batch_col: str = "ingested_at", unit: str = "hour") -> DataFrame:
+                   batch_col: str = "ingested_at", unit: str = "hour", mode: str = "errorifexists") -> DataFrame:
     """Merge arrivals into a keyed lake table one ingestion ``unit`` at a time, in order.
 
     Each batch is merged with :func:`merge_detections` into a new version of
@@ -178,7 +178,7 @@ def merge_arrivals(spark, arrivals: DataFrame, table_root: str, quarantine_path:
     from camtrail.sources import versioned
 
     rows = arrivals.select(*LAKE_COLUMNS).withColumn("_batch", F.date_trunc(unit, batch_col))
-    lake_quarantine(rows.drop("_batch")).write.mode("overwrite").parquet(quarantine_path)
+    lake_quarantine(rows.drop("_batch")).write.mode(mode).parquet(quarantine_path)
     batches = [r["_batch"] for r in rows.select("_batch").distinct().orderBy("_batch").collect()]
     for b in batches:
         cond = F.col("_batch").isNull() if b is None else (F.col("_batch") == F.lit(b))

@@ -29,11 +29,11 @@ def dq_quarantine(spark, data_dir):
     return q.dq_quarantine(t.detections(spark, data_dir), t.object_classes(spark, data_dir))
 
 
-def write_curated(spark, data_dir, quarantine_path: str, curated_path: str):
+def write_curated(spark, data_dir, quarantine_path: str, curated_path: str, mode: str = "errorifexists"):
     """Write failing rows to the quarantine table and passing rows to the curated table."""
     bad, good = q.split_curated(t.detections(spark, data_dir), t.object_classes(spark, data_dir))
-    bad.write.mode("overwrite").parquet(quarantine_path)
-    good.write.mode("overwrite").partitionBy("date").parquet(curated_path)
+    bad.write.mode(mode).parquet(quarantine_path)
+    good.write.mode(mode).partitionBy("date").parquet(curated_path)
 
 
 def duplicate_detections(spark, data_dir):

@@ -72,12 +72,12 @@ def detections_from_topic(spark, data_dir, date: str = "2025-05-24", period: str
 
 
 
-def quarantine_corrupt_messages(spark, data_dir, quarantine_path: str):
+def quarantine_corrupt_messages(spark, data_dir, quarantine_path: str, mode: str = "errorifexists"):
     """Write records that cannot yield detections to their own folder; return counts per reason."""
     from pyspark.sql import functions as F
 
     bad = raw.corrupt_messages(t.frame_messages(spark, data_dir))
-    bad.write.mode("overwrite").partitionBy("reason").parquet(quarantine_path)
+    bad.write.mode(mode).partitionBy("reason").parquet(quarantine_path)
     return spark.read.parquet(quarantine_path).groupBy("reason").agg(F.count(F.lit(1)).alias("records"))
 
 # Reference SQL (DuckDB dialect) for the jobs that need no JSON decoding.
