@@ -18,9 +18,9 @@ from camtrail.sources import tables as t
 from row_compare import data_root
 
 
-@pytest.fixture(scope="module")
-def d01():
-    return f"{data_root()}/sf0.01"
+@pytest.fixture(scope="module", params=["sf0.01", "odd"])
+def d01(request):
+    return f"{data_root()}/{request.param}"
 
 
 def test_approx_distinct_tracks_within_bound(spark, d01):
