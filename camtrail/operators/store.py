@@ -196,12 +196,15 @@ def kv_track_kinematics(payload: DataFrame, by_camera: bool = False) -> DataFram
     """Displacement and velocity per track id (cameras not separated, as the dashboard does).
 
     Sorted by (frame_id, det_idx, camera, timestamp) inside a track; the
-    sequence is bucketed by frame id ranges so a hot track id spreads out.
-    ``by_camera`` makes a track (camera, track_id) instead.
+    sequence is bucketed by frame id.  Frame ids restart with every producer
+    run, so a range of frame ids would gather the first frames of every run
+    into one bucket; one bucket per frame id spreads a hot track id over as
+    many tasks as it has distinct frame ids.  ``by_camera`` makes a track
+    (camera, track_id) instead.
     """
     rows = payload.filter(F.col("track_id").isNotNull())
     keys = ["camera", "track_id"] if by_camera else ["track_id"]
-    s = sequence(rows, keys, _kv_track_order(), int_bucket("frame_id", 4096),
+    s = sequence(rows, keys, _kv_track_order(), int_bucket("frame_id", 1),
                  lag_cols=["x_centre", "y_centre"])
     dx = F.coalesce(F.col("x_centre") - F.col(lag_name("x_centre", 1)), F.lit(0.0))
     dy = F.coalesce(F.col("y_centre") - F.col(lag_name("y_centre", 1)), F.lit(0.0))
