@@ -66,7 +66,7 @@ def stream_silences(spark, data_dir, limit_sec: int = 60):
     return raw.stream_silences(t.frame_messages(spark, data_dir), limit_sec)
 
 
-def detections_from_topic(spark, data_dir, date: str = "2025-05-24", period: str = "period1"):
+def detections_flat(spark, data_dir, date: str = "2025-05-24", period: str = "period1"):
     """Flat tracked detections decoded from every raw record (copies included)."""
     return dec.ingest_detections(t.frame_messages(spark, data_dir), date, period)
 
@@ -97,3 +97,159 @@ SELECT topic, kafka_partition, prev_off + 1 AS first_missing, kafka_offset - 1 A
        kafka_offset - prev_off - 1 AS missing, prev_ts AS before_ts, kafka_ts AS after_ts
 FROM l WHERE prev_off IS NOT NULL AND kafka_offset > prev_off + 1
 """
+
+
+# Decoding in DuckDB for the reference SQL below: NaN (valid for Spark's
+# parser, not for DuckDB's) becomes null, which no job distinguishes from
+# NaN once decoded except decode_frames itself; members of the wrong JSON
+# type are null; the timestamp must match 'yyyy-MM-ddTHH:mm:ss' exactly.
+_DECODED = r"""
+src AS (
+  SELECT topic, kafka_partition, kafka_offset, kafka_ts, value,
+         CASE WHEN value IS NOT NULL THEN replace(value, 'NaN', 'null') END AS v
+  FROM frame_messages),
+obj AS (
+  SELECT *, CASE WHEN v IS NOT NULL AND json_valid(v) THEN json_type(v) END = 'OBJECT' AS is_obj FROM src),
+dec AS (
+  SELECT topic, kafka_partition, kafka_offset, kafka_ts, value,
+         NOT COALESCE(is_obj, FALSE) AS corrupt,
+         CASE WHEN is_obj THEN v END AS j
+  FROM obj),
+frames AS (
+  SELECT *,
+    CASE WHEN regexp_full_match(json_extract_string(j, '$.timestamp'), '\d{4}-\d{2}-\d{2}T\d{2}:\d{2}:\d{2}')
+         THEN try_strptime(json_extract_string(j, '$.timestamp'), '%Y-%m-%dT%H:%M:%S') END AS timestamp,
+    CASE WHEN json_type(j, '$.vehicles') IN ('BIGINT', 'UBIGINT')
+         THEN TRY_CAST(json_extract_string(j, '$.vehicles') AS INTEGER) END AS vehicles,
+    CASE WHEN json_type(j, '$.frame_id') IN ('BIGINT', 'UBIGINT')
+         THEN TRY_CAST(json_extract_string(j, '$.frame_id') AS INTEGER) END AS frame_id,
+    CASE WHEN json_type(j, '$.elapsed_time_sec') IN ('BIGINT', 'UBIGINT', 'DOUBLE')
+         THEN CAST(json_extract_string(j, '$.elapsed_time_sec') AS FLOAT) END AS elapsed_time_sec,
+    json_extract_string(j, '$.source_id') AS camera,
+    CASE WHEN json_type(j, '$.detections') = 'ARRAY' THEN json_array_length(j, '$.detections') END AS n_det
+  FROM dec),
+boxes AS (
+  SELECT f.topic, f.kafka_partition, f.kafka_offset, f.kafka_ts, f.timestamp, f.vehicles, f.frame_id,
+         f.elapsed_time_sec, f.camera, CAST(i AS INTEGER) AS det_idx,
+         json_extract(f.j, '$.detections[' || i || ']') AS d
+  FROM frames f, range(CAST(0 AS BIGINT), CAST(COALESCE(f.n_det, 0) AS BIGINT)) t(i)),
+box_vals AS (
+  SELECT *,
+    CASE WHEN json_type(d, '$.x_min') IN ('BIGINT','UBIGINT','DOUBLE') THEN CAST(json_extract_string(d, '$.x_min') AS FLOAT) END AS x_min,
+    CASE WHEN json_type(d, '$.y_min') IN ('BIGINT','UBIGINT','DOUBLE') THEN CAST(json_extract_string(d, '$.y_min') AS FLOAT) END AS y_min,
+    CASE WHEN json_type(d, '$.x_max') IN ('BIGINT','UBIGINT','DOUBLE') THEN CAST(json_extract_string(d, '$.x_max') AS FLOAT) END AS x_max,
+    CASE WHEN json_type(d, '$.y_max') IN ('BIGINT','UBIGINT','DOUBLE') THEN CAST(json_extract_string(d, '$.y_max') AS FLOAT) END AS y_max,
+    CASE WHEN json_type(d, '$.track_id') IN ('BIGINT','UBIGINT','DOUBLE') THEN CAST(json_extract_string(d, '$.track_id') AS FLOAT) END AS track_f,
+    CASE WHEN json_type(d, '$.conf') IN ('BIGINT','UBIGINT','DOUBLE') THEN CAST(json_extract_string(d, '$.conf') AS FLOAT) END AS conf,
+    CASE WHEN json_type(d, '$.class_name') = 'VARCHAR' THEN json_extract_string(d, '$.class_name') END AS class_name
+  FROM boxes),
+flat AS (
+  SELECT topic, kafka_partition, kafka_offset, kafka_ts, timestamp, frame_id, vehicles, elapsed_time_sec, camera,
+         x_min, y_min, x_max, y_max, TRY_CAST(trunc(track_f) AS INTEGER) AS track_id, conf AS confiance, class_name,
+         '2025-05-24' AS date, 'period1' AS period,
+         CAST(x_min + x_max AS DOUBLE) / 2 AS x_centre, CAST(y_min + y_max AS DOUBLE) / 2 AS y_centre, det_idx
+  FROM box_vals WHERE TRY_CAST(trunc(track_f) AS INTEGER) IS NOT NULL)
+"""
+
+DETECTIONS_FLAT_SQL = "WITH" + _DECODED + """
+SELECT timestamp, frame_id, vehicles, elapsed_time_sec, camera, x_min, y_min, x_max, y_max, track_id, confiance,
+       class_name, date, period, x_centre, y_centre, det_idx FROM flat
+"""
+
+CORRUPT_MESSAGES_SQL = "WITH" + _DECODED + """
+SELECT kafka_partition, kafka_offset, kafka_ts,
+       CASE WHEN value IS NULL THEN 'null_value' WHEN corrupt THEN 'bad_json' WHEN n_det IS NULL THEN 'no_detections'
+            WHEN timestamp IS NULL THEN 'bad_timestamp' WHEN camera IS NULL THEN 'no_camera' END AS reason, value
+FROM frames
+WHERE value IS NULL OR corrupt OR n_det IS NULL OR timestamp IS NULL OR camera IS NULL
+"""
+
+LATE_MESSAGES_SQL = "WITH" + _DECODED + """,
+u AS (SELECT DISTINCT ON (kafka_partition, kafka_offset) * FROM frames)
+SELECT camera, COUNT(*) AS messages,
+       COUNT(*) FILTER (WHERE (epoch_us(kafka_ts) - epoch_us(timestamp)) / 1e6 > 60) AS late,
+       MAX((epoch_us(kafka_ts) - epoch_us(timestamp)) / 1e6) AS max_lateness_sec,
+       CAST(COUNT(*) FILTER (WHERE (epoch_us(kafka_ts) - epoch_us(timestamp)) / 1e6 > 60) AS DOUBLE) / COUNT(*)
+         AS late_share
+FROM u WHERE camera IS NOT NULL AND timestamp IS NOT NULL GROUP BY camera
+"""
+
+VEHICLE_COUNT_CHECK_SQL = "WITH" + _DECODED + """,
+u AS (SELECT DISTINCT ON (kafka_partition, kafka_offset) * FROM frames WHERE NOT corrupt AND n_det IS NOT NULL),
+t AS (SELECT kafka_partition, kafka_offset, COUNT(DISTINCT track_f) AS tracked
+      FROM (SELECT DISTINCT ON (kafka_partition, kafka_offset, det_idx) * FROM box_vals)
+      WHERE track_f IS NOT NULL GROUP BY ALL)
+SELECT u.kafka_partition, u.kafka_offset, u.camera, u.frame_id, u.vehicles,
+       CAST(COALESCE(t.tracked, 0) AS INTEGER) AS tracked, CAST(u.n_det AS INTEGER) AS boxes
+FROM u LEFT JOIN t ON u.kafka_partition = t.kafka_partition AND u.kafka_offset = t.kafka_offset
+WHERE u.vehicles IS NULL OR u.vehicles <> COALESCE(t.tracked, 0)
+"""
+
+_DISTINCT_FRAMES = """,
+firsts AS (SELECT value, arg_min(kafka_offset, (kafka_ts, kafka_partition, kafka_offset)) AS fo,
+                  arg_min(kafka_partition, (kafka_ts, kafka_partition, kafka_offset)) AS fp
+           FROM frame_messages WHERE value IS NOT NULL GROUP BY value),
+dframes AS (SELECT f.* FROM frames f JOIN firsts x ON f.value = x.value AND f.kafka_offset = x.fo
+                                                AND f.kafka_partition = x.fp
+            QUALIFY ROW_NUMBER() OVER (PARTITION BY f.value ORDER BY f.kafka_ts) = 1)
+"""
+
+CAMERA_STREAM_STATS_SQL = "WITH" + _DECODED + _DISTINCT_FRAMES + """,
+unt AS (SELECT b.kafka_partition, b.kafka_offset, COUNT(*) AS untracked
+        FROM (SELECT DISTINCT ON (kafka_partition, kafka_offset, det_idx) * FROM box_vals) b
+        WHERE b.track_f IS NULL GROUP BY ALL)
+SELECT d.camera, COUNT(*) AS messages, COUNT(*) FILTER (WHERE d.n_det = 0) AS empty_frames,
+       CAST(SUM(COALESCE(d.n_det, 0)) AS BIGINT) AS boxes,
+       CAST(SUM(COALESCE(u.untracked, 0)) AS BIGINT) AS untracked,
+       CAST(SUM(COALESCE(d.n_det, 0)) - SUM(COALESCE(u.untracked, 0)) AS BIGINT) AS tracked_boxes,
+       MIN(d.timestamp) AS first_ts, MAX(d.timestamp) AS last_ts,
+       COUNT(*) FILTER (WHERE d.timestamp IS NULL) AS bad_timestamps
+FROM dframes d LEFT JOIN unt u ON d.kafka_partition = u.kafka_partition AND d.kafka_offset = u.kafka_offset
+WHERE NOT d.corrupt AND d.camera IS NOT NULL
+GROUP BY d.camera
+"""
+
+STREAM_SILENCES_SQL = "WITH" + _DECODED + """,
+t AS (SELECT DISTINCT camera, timestamp FROM frames WHERE NOT corrupt AND camera IS NOT NULL AND timestamp IS NOT NULL),
+l AS (SELECT camera, LAG(timestamp) OVER (PARTITION BY camera ORDER BY timestamp) AS prev, timestamp FROM t)
+SELECT camera, prev AS silence_start, timestamp AS silence_end,
+       CAST(epoch(timestamp) - epoch(prev) AS BIGINT) AS seconds
+FROM l WHERE prev IS NOT NULL AND epoch(timestamp) - epoch(prev) > 60
+"""
+
+FRAME_RATE_CHECK_SQL = "WITH" + _DECODED + _DISTINCT_FRAMES + """,
+m AS (SELECT camera, date_trunc('minute', timestamp) AS minute, COUNT(*) AS frames
+      FROM dframes WHERE NOT corrupt AND camera IS NOT NULL AND timestamp IS NOT NULL GROUP BY ALL)
+SELECT m.camera, m.minute, m.frames, m.frames / 60.0 AS observed_fps, c.fps AS expected_fps,
+       m.frames / 60.0 / c.fps AS ratio
+FROM m LEFT JOIN cameras c ON m.camera = c.camera
+"""
+
+PRODUCER_RUNS_SQL = "WITH" + _DECODED + _DISTINCT_FRAMES + """,
+r AS (SELECT camera, timestamp, frame_id, kafka_ts, kafka_offset, kafka_partition,
+             LAG(frame_id) OVER w AS prev_fid
+      FROM dframes WHERE NOT corrupt AND camera IS NOT NULL AND timestamp IS NOT NULL AND frame_id IS NOT NULL
+      WINDOW w AS (PARTITION BY camera ORDER BY timestamp, frame_id, kafka_ts, kafka_offset, kafka_partition)),
+n AS (SELECT *, SUM(CASE WHEN prev_fid IS NULL OR frame_id < prev_fid THEN 1 ELSE 0 END)
+                  OVER (PARTITION BY camera ORDER BY timestamp, frame_id, kafka_ts, kafka_offset, kafka_partition
+                        ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS run_no
+      FROM r)
+SELECT camera, CAST(run_no AS INTEGER) AS run_no, MIN(timestamp) AS first_ts, MAX(timestamp) AS last_ts,
+       MIN(frame_id) AS first_frame_id, MAX(frame_id) AS last_frame_id, COUNT(*) AS messages,
+       CAST(MAX(frame_id) - MIN(frame_id) + 1 - COUNT(DISTINCT frame_id) AS BIGINT) AS missing_frames
+FROM n GROUP BY camera, run_no
+"""
+
+PRESENCE_GAPS_SQL = "WITH" + _DECODED + """,
+m AS (SELECT DISTINCT camera, date_trunc('minute', timestamp) AS minute FROM frames
+      WHERE NOT corrupt AND camera IS NOT NULL AND timestamp IS NOT NULL
+        AND camera IN (SELECT camera FROM cameras)),
+g AS (SELECT camera, LAG(minute) OVER (PARTITION BY camera ORDER BY minute) AS after_m, minute AS before_m FROM m),
+gaps AS (SELECT camera, after_m, before_m,
+                ROW_NUMBER() OVER (PARTITION BY camera ORDER BY after_m) AS gap_no
+         FROM g WHERE after_m IS NOT NULL AND before_m > after_m + INTERVAL 1 MINUTE)
+SELECT camera, UNNEST(generate_series(after_m + INTERVAL 1 MINUTE, before_m - INTERVAL 1 MINUTE,
+                                      INTERVAL 1 MINUTE)) AS slot,
+       CAST(gap_no AS INTEGER) AS gap_no
+FROM gaps
+"""

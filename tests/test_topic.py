@@ -90,7 +90,7 @@ def test_decode_frames(spark, folder):
 
 
 @pytest.mark.parametrize("folder", ["sf0.01", "odd"])
-def test_flat_detections_from_topic(spark, folder):
+def test_detections_flat(spark, folder):
     want = []
     for r in raw_rows(folder):
         c, ts, veh, fid, el, cam, dets = decode(r["value"])
@@ -102,7 +102,7 @@ def test_flat_detections_from_topic(spark, folder):
             yc = None if d[1] is None or d[3] is None else float(np.float32(d[1]) + np.float32(d[3])) / 2.0
             want.append(tuple(_norm(x) for x in (ts, fid, veh, el, cam, d[0], d[1], d[2], d[3], math.trunc(tid),
                                                  d[5], d[6], "2025-05-24", "period1", xc, yc, i)))
-    got = spark_rows(topic.detections_from_topic(spark, f"{data_root()}/{folder}"))
+    got = spark_rows(topic.detections_flat(spark, f"{data_root()}/{folder}"))
     assert_same_rows(got, want)
 
 
