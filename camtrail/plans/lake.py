@@ -328,3 +328,34 @@ SELECT track_id, n_points, points, CAST(ROW_NUMBER() OVER (ORDER BY first_pos) -
 FROM t, b
 """
 
+
+STALLED_TRACKS_SQL = _TRACK_ROWS + """,
+s AS (SELECT *, COALESCE(sqrt(pow(x_centre - px1, 2) + pow(y_centre - py1, 2)) <= 0.5, FALSE) AS still FROM k),
+i AS (SELECT *, SUM(CASE WHEN still THEN 0 ELSE 1 END) OVER (
+                  PARTITION BY camera, track_id
+                  ORDER BY timestamp ASC NULLS LAST, frame_id ASC NULLS FIRST, det_idx ASC NULLS FIRST,
+                           ingested_at ASC NULLS FIRST, x_min ASC NULLS FIRST, y_min ASC NULLS FIRST,
+                           x_max ASC NULLS FIRST, y_max ASC NULLS FIRST, elapsed_time_sec ASC NULLS FIRST
+                  ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS stretch
+      FROM s),
+g AS (SELECT camera, track_id, stretch, MIN(timestamp) AS still_start, MAX(timestamp) AS still_end,
+             COUNT(*) AS points, AVG(x_centre) AS x_centre, AVG(y_centre) AS y_centre
+      FROM i WHERE still AND timestamp IS NOT NULL GROUP BY ALL)
+SELECT camera, track_id, still_start, still_end, CAST(epoch(still_end) - epoch(still_start) AS BIGINT) AS still_sec,
+       points, x_centre, y_centre
+FROM g WHERE epoch(still_end) - epoch(still_start) >= 60
+"""
+
+COLLISION_CANDIDATES_SQL = _MOTION + """,
+h AS (SELECT * FROM m
+      WHERE accel < -3.0 AND x_min IS NOT NULL AND y_min IS NOT NULL AND x_max IS NOT NULL AND y_max IS NOT NULL
+        AND NOT isnan(x_min) AND NOT isnan(y_min) AND NOT isnan(x_max) AND NOT isnan(y_max)
+        AND x_max >= x_min AND y_max >= y_min)
+SELECT DISTINCT a.camera, a.timestamp, a.frame_id, a.track_id AS track_a, b.track_id AS track_b,
+       a.accel AS accel_a, b.accel AS accel_b,
+       CAST(greatest(least(a.x_max, b.x_max) - greatest(a.x_min, b.x_min), 0) AS DOUBLE)
+         * CAST(greatest(least(a.y_max, b.y_max) - greatest(a.y_min, b.y_min), 0) AS DOUBLE) AS overlap_px
+FROM h a JOIN h b ON a.camera = b.camera AND a.timestamp = b.timestamp AND a.frame_id = b.frame_id
+                 AND a.track_id < b.track_id
+WHERE a.x_min <= b.x_max AND b.x_min <= a.x_max AND a.y_min <= b.y_max AND b.y_min <= a.y_max
+"""
