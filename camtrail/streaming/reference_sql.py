@@ -76,6 +76,21 @@ FROM c LEFT JOIN top ON c.camera = top.camera
 GROUP BY c.camera
 """
 
+STREAM_DEDUP_SQL = """
+WITH RECURSIVE r AS (
+  SELECT kafka_partition, kafka_offset, kafka_ts, value,
+         ROW_NUMBER() OVER (PARTITION BY value ORDER BY kafka_ts, kafka_partition, kafka_offset) AS rn
+  FROM frame_messages WHERE value IS NOT NULL),
+walk(value, rn, kept_ts, keep, kafka_partition, kafka_offset, kafka_ts) AS (
+  SELECT value, rn, kafka_ts, TRUE, kafka_partition, kafka_offset, kafka_ts FROM r WHERE rn = 1
+  UNION ALL
+  SELECT r.value, r.rn,
+         CASE WHEN r.kafka_ts - w.kept_ts > INTERVAL 10 MINUTE THEN r.kafka_ts ELSE w.kept_ts END,
+         r.kafka_ts - w.kept_ts > INTERVAL 10 MINUTE, r.kafka_partition, r.kafka_offset, r.kafka_ts
+  FROM walk w JOIN r ON r.value = w.value AND r.rn = w.rn + 1)
+SELECT kafka_partition, kafka_offset, kafka_ts, value FROM walk WHERE keep
+"""
+
 
 def reference_sql() -> dict[str, str]:
     """Streaming job name -> reference SQL of its final result."""
