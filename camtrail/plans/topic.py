@@ -99,14 +99,21 @@ FROM l WHERE prev_off IS NOT NULL AND kafka_offset > prev_off + 1
 """
 
 
-# Decoding in DuckDB for the reference SQL below: NaN (valid for Spark's
-# parser, not for DuckDB's) becomes null, which no job distinguishes from
-# NaN once decoded except decode_frames itself; members of the wrong JSON
-# type are null; the timestamp must match 'yyyy-MM-ddTHH:mm:ss' exactly.
+# Decoding in DuckDB for the reference SQL below.  DuckDB's JSON reader
+# rejects the NaN token that Spark's accepts, so NaN is rewritten as the
+# string "NaN" and cast back to a NaN float where a number is expected (Spark
+# also reads the string "NaN" as NaN there); members of the wrong JSON type
+# are null; the timestamp must match 'yyyy-MM-ddTHH:mm:ss' exactly.
+def _float_member(doc: str, path: str) -> str:
+    return (f"CASE WHEN json_type({doc}, '{path}') IN ('BIGINT','UBIGINT','DOUBLE') "
+            f"THEN CAST(json_extract_string({doc}, '{path}') AS FLOAT) "
+            f"WHEN json_extract_string({doc}, '{path}') = 'NaN' THEN CAST('NaN' AS FLOAT) END")
+
+
 _DECODED = r"""
 src AS (
   SELECT topic, kafka_partition, kafka_offset, kafka_ts, value,
-         CASE WHEN value IS NOT NULL THEN replace(value, 'NaN', 'null') END AS v
+         CASE WHEN value IS NOT NULL THEN replace(value, 'NaN', '"NaN"') END AS v
   FROM frame_messages),
 obj AS (
   SELECT *, CASE WHEN v IS NOT NULL AND json_valid(v) THEN json_type(v) END = 'OBJECT' AS is_obj FROM src),
@@ -123,8 +130,7 @@ frames AS (
          THEN TRY_CAST(json_extract_string(j, '$.vehicles') AS INTEGER) END AS vehicles,
     CASE WHEN json_type(j, '$.frame_id') IN ('BIGINT', 'UBIGINT')
          THEN TRY_CAST(json_extract_string(j, '$.frame_id') AS INTEGER) END AS frame_id,
-    CASE WHEN json_type(j, '$.elapsed_time_sec') IN ('BIGINT', 'UBIGINT', 'DOUBLE')
-         THEN CAST(json_extract_string(j, '$.elapsed_time_sec') AS FLOAT) END AS elapsed_time_sec,
+    """ + _float_member("j", "$.elapsed_time_sec") + r""" AS elapsed_time_sec,
     json_extract_string(j, '$.source_id') AS camera,
     CASE WHEN json_type(j, '$.detections') = 'ARRAY' THEN json_array_length(j, '$.detections') END AS n_det
   FROM dec),
@@ -135,20 +141,35 @@ boxes AS (
   FROM frames f, range(CAST(0 AS BIGINT), CAST(COALESCE(f.n_det, 0) AS BIGINT)) t(i)),
 box_vals AS (
   SELECT *,
-    CASE WHEN json_type(d, '$.x_min') IN ('BIGINT','UBIGINT','DOUBLE') THEN CAST(json_extract_string(d, '$.x_min') AS FLOAT) END AS x_min,
-    CASE WHEN json_type(d, '$.y_min') IN ('BIGINT','UBIGINT','DOUBLE') THEN CAST(json_extract_string(d, '$.y_min') AS FLOAT) END AS y_min,
-    CASE WHEN json_type(d, '$.x_max') IN ('BIGINT','UBIGINT','DOUBLE') THEN CAST(json_extract_string(d, '$.x_max') AS FLOAT) END AS x_max,
-    CASE WHEN json_type(d, '$.y_max') IN ('BIGINT','UBIGINT','DOUBLE') THEN CAST(json_extract_string(d, '$.y_max') AS FLOAT) END AS y_max,
-    CASE WHEN json_type(d, '$.track_id') IN ('BIGINT','UBIGINT','DOUBLE') THEN CAST(json_extract_string(d, '$.track_id') AS FLOAT) END AS track_f,
-    CASE WHEN json_type(d, '$.conf') IN ('BIGINT','UBIGINT','DOUBLE') THEN CAST(json_extract_string(d, '$.conf') AS FLOAT) END AS conf,
+    """ + ",\n    ".join([_float_member("d", f"$.{f}") + f" AS {f}" for f in ("x_min", "y_min", "x_max", "y_max")]
+                        + [_float_member("d", "$.track_id") + " AS track_f", _float_member("d", "$.conf") + " AS conf"]) + r""",
     CASE WHEN json_type(d, '$.class_name') = 'VARCHAR' THEN json_extract_string(d, '$.class_name') END AS class_name
   FROM boxes),
 flat AS (
   SELECT topic, kafka_partition, kafka_offset, kafka_ts, timestamp, frame_id, vehicles, elapsed_time_sec, camera,
-         x_min, y_min, x_max, y_max, TRY_CAST(trunc(track_f) AS INTEGER) AS track_id, conf AS confiance, class_name,
+         x_min, y_min, x_max, y_max, track_id, conf AS confiance, class_name,
          '2025-05-24' AS date, 'period1' AS period,
          CAST(x_min + x_max AS DOUBLE) / 2 AS x_centre, CAST(y_min + y_max AS DOUBLE) / 2 AS y_centre, det_idx
-  FROM box_vals WHERE TRY_CAST(trunc(track_f) AS INTEGER) IS NOT NULL)
+  FROM (SELECT *, CASE WHEN NOT isnan(track_f) THEN TRY_CAST(trunc(track_f) AS INTEGER) END AS track_id
+        FROM box_vals)
+  WHERE track_id IS NOT NULL)
+"""
+
+_DETECTIONS_LIST = """list_transform(range(CAST(n_det AS BIGINT)), lambda i: {
+      'x_min': """ + _float_member("json_extract(j, '$.detections[' || i || ']')", "$.x_min") + """,
+      'y_min': """ + _float_member("json_extract(j, '$.detections[' || i || ']')", "$.y_min") + """,
+      'x_max': """ + _float_member("json_extract(j, '$.detections[' || i || ']')", "$.x_max") + """,
+      'y_max': """ + _float_member("json_extract(j, '$.detections[' || i || ']')", "$.y_max") + """,
+      'track_id': """ + _float_member("json_extract(j, '$.detections[' || i || ']')", "$.track_id") + """,
+      'conf': """ + _float_member("json_extract(j, '$.detections[' || i || ']')", "$.conf") + """,
+      'class_name': CASE WHEN json_type(json_extract(j, '$.detections[' || i || ']'), '$.class_name') = 'VARCHAR'
+                         THEN json_extract_string(json_extract(j, '$.detections[' || i || ']'), '$.class_name') END})"""
+
+DECODE_FRAMES_SQL = "WITH" + _DECODED + """
+SELECT kafka_partition, kafka_offset, kafka_ts, corrupt, timestamp, vehicles, frame_id, elapsed_time_sec, camera,
+       CASE WHEN n_det IS NOT NULL THEN """ + _DETECTIONS_LIST + """ END AS detections,
+       CAST(n_det AS INTEGER) AS n_detections
+FROM frames
 """
 
 DETECTIONS_FLAT_SQL = "WITH" + _DECODED + """
@@ -178,7 +199,7 @@ VEHICLE_COUNT_CHECK_SQL = "WITH" + _DECODED + """,
 u AS (SELECT DISTINCT ON (kafka_partition, kafka_offset) * FROM frames WHERE NOT corrupt AND n_det IS NOT NULL),
 t AS (SELECT kafka_partition, kafka_offset, COUNT(DISTINCT track_f) AS tracked
       FROM (SELECT DISTINCT ON (kafka_partition, kafka_offset, det_idx) * FROM box_vals)
-      WHERE track_f IS NOT NULL GROUP BY ALL)
+      WHERE track_f IS NOT NULL AND NOT isnan(track_f) GROUP BY ALL)
 SELECT u.kafka_partition, u.kafka_offset, u.camera, u.frame_id, u.vehicles,
        CAST(COALESCE(t.tracked, 0) AS INTEGER) AS tracked, CAST(u.n_det AS INTEGER) AS boxes
 FROM u LEFT JOIN t ON u.kafka_partition = t.kafka_partition AND u.kafka_offset = t.kafka_offset
@@ -197,7 +218,7 @@ dframes AS (SELECT f.* FROM frames f JOIN firsts x ON f.value = x.value AND f.ka
 CAMERA_STREAM_STATS_SQL = "WITH" + _DECODED + _DISTINCT_FRAMES + """,
 unt AS (SELECT b.kafka_partition, b.kafka_offset, COUNT(*) AS untracked
         FROM (SELECT DISTINCT ON (kafka_partition, kafka_offset, det_idx) * FROM box_vals) b
-        WHERE b.track_f IS NULL GROUP BY ALL)
+        WHERE b.track_f IS NULL OR isnan(b.track_f) GROUP BY ALL)
 SELECT d.camera, COUNT(*) AS messages, COUNT(*) FILTER (WHERE d.n_det = 0) AS empty_frames,
        CAST(SUM(COALESCE(d.n_det, 0)) AS BIGINT) AS boxes,
        CAST(SUM(COALESCE(u.untracked, 0)) AS BIGINT) AS untracked,
