@@ -55,10 +55,9 @@ def segments(words: w.Words) -> dict[str, np.ndarray]:
             "anchor": smallest[begin], "content": content, "segment_row": words.row[start[begin]]}
 
 
-def _lists(row: np.ndarray, values: np.ndarray, n: int) -> pa.ListArray:
-    """List column of ``n`` rows from values in row order."""
-    offsets = np.searchsorted(row, np.arange(n + 1)).astype(np.int32)
-    return pa.ListArray.from_arrays(pa.array(offsets), pa.array(values.view(np.int64)))
+def _short(hashes: np.ndarray) -> np.ndarray:
+    """Half of a hash, enough to tell apart what already shares a 64-bit key."""
+    return (hashes >> np.uint64(32)).astype(np.uint32).view(np.int32)
 
 
 def _rows(lists: pa.ListArray) -> tuple[np.ndarray, np.ndarray]:
@@ -91,7 +90,8 @@ def without_repeats(docs: DataFrame, doc_id: str = "doc_id", text: str = "text")
     id do not precede each other, so neither loses words to the other; a null
     id comes after all others.  A null text has no words.
     """
-    docs = docs.select(F.col(doc_id).alias("doc_id"), F.coalesce(F.col(doc_id).cast("long"), F.lit(_NEVER)).alias("doc"),
+    id_type = docs.schema[doc_id].dataType
+    docs = docs.select(F.coalesce(F.col(doc_id).cast("long"), F.lit(_NEVER)).alias("doc"),
                        F.col(text).cast("string").alias("text"))
 
     def find_segments(batches):
@@ -100,14 +100,14 @@ def without_repeats(docs: DataFrame, doc_id: str = "doc_id", text: str = "text")
                 s = segments(w.split_words(texts, w.NOT_BLANK))
                 own = ids.to_numpy()[s["segment_row"]]
                 yield pa.RecordBatch.from_pydict({"doc": own, "key": s["anchor"].view(np.int64),
-                                                  "content": s["content"].view(np.int64)})
+                                                  "content": _short(s["content"])})
 
-    found = docs.select("doc", "text").mapInArrow(find_segments, "doc long, key long, content long")
+    found = docs.mapInArrow(find_segments, "doc long, key long, content int")
     shared = (found.select("doc", "key").join(_repeated(found, "content"), "key")
               .filter("differ OR doc > first_doc"))
     by_doc = shared.groupBy("doc").agg(F.collect_set(F.when(~F.col("differ"), F.col("key"))).alias("repeats"),
                                        F.collect_set(F.when(F.col("differ"), F.col("key"))).alias("unclear"))
-    marked = docs.join(by_doc, "doc", "left")
+    marked = docs.join(by_doc, "doc", "left")  # used twice with the same columns of docs, so texts move once
 
     def find_windows(batches):
         for batch in batches:
@@ -118,10 +118,10 @@ def without_repeats(docs: DataFrame, doc_id: str = "doc_id", text: str = "text")
                 second = w.windows(words, WINDOW, 0xA24BAED4963EE407)[0][s["start"][open_]]
                 yield pa.RecordBatch.from_pydict({"doc": ids.to_numpy()[s["row"][open_]],
                                                   "key": s["window"][open_].view(np.int64),
-                                                  "content": second.view(np.int64)})
+                                                  "content": _short(second)})
 
     windows = (marked.select("doc", "text", "unclear")
-               .mapInArrow(find_windows, "doc long, key long, content long"))
+               .mapInArrow(find_windows, "doc long, key long, content int"))
     first = windows.groupBy("key", "content").agg(F.min("doc").alias("first_doc"), F.max("doc").alias("last_doc"))
     later = (windows.join(first.filter("first_doc < last_doc"), ["key", "content"]).filter("doc > first_doc")
              .groupBy("doc").agg(F.collect_set("key").alias("windows")))
@@ -132,7 +132,8 @@ def without_repeats(docs: DataFrame, doc_id: str = "doc_id", text: str = "text")
         return pa.concat_arrays(parts) if parts else pa.array([], _cut(texts, repeats, windows).type)
 
     return (marked.join(later, "doc", "left")
-            .select("doc_id", cut("text", "repeats", "windows").alias("c")).select("doc_id", "c.*"))
+            .select(F.nullif("doc", F.lit(_NEVER)).cast(id_type).alias("doc_id"),
+                    cut("text", "repeats", "windows").alias("c")).select("doc_id", "c.*"))
 
 
 def _cut(texts: pa.Array, repeats: pa.Array, windows: pa.Array) -> pa.StructArray:
