@@ -2,10 +2,10 @@
 
 Candidates come from MinHash banding.  Bands that many texts share are not
 expanded into all pairs: every text of a bucket is compared with the bucket's
-leader, on the full shingle sets.  Only texts that turn out less similar to
-their leader can have partners that this misses, and the triangle inequality of
-the Jaccard distance tells which: those pairs are compared in a second round.
-Links then join texts into classes.
+leader, on the full shingle sets, and links join texts into classes.  Only
+texts that turn out less similar to their leader can have partners in another
+class that this misses.  Bounds on the Jaccard distance rule out nearly all of
+those pairs, and the rest is compared in a second round.
 """
 
 from __future__ import annotations
@@ -122,9 +122,14 @@ def near_duplicate_classes(docs: DataFrame, doc_id: str = "doc_id", text: str =
     texts = (signed.filter("key IS NOT NULL").groupBy("key")
              .agg(F.min("doc_id").alias("first_id"), F.count("*").alias("copies"), F.first("bands").alias("bands")))
     member = texts.select("key", F.explode("bands").alias("band"))
-    leaders = (member.groupBy("band").agg(F.min("key").alias("leader"), F.max("key").alias("last"))
-               .filter("leader < last").drop("last"))
-    member = member.join(leaders, "band").filter("key != leader").checkpoint()
+    shared = member.groupBy("band").count().filter("count > 1")
+    member = member.join(shared, "band").checkpoint()
+    # The text that meets most others is the likeliest original of a group, which its copies resemble
+    # more than each other.
+    met = member.groupBy("key").agg(F.sum("count").alias("met"))
+    leaders = member.join(met, "key").groupBy("band").agg(F.max(F.struct("met", "key")).alias("most"))
+    member = (member.join(leaders.select("band", F.col("most.key").alias("leader")), "band")
+              .filter("key != leader").select("band", "key", "leader").checkpoint())
 
     # Whole texts of all candidates, one row for each distinct text.
     wanted = member.select("key").union(member.select(F.col("leader").alias("key"))).distinct()
@@ -146,22 +151,54 @@ def near_duplicate_classes(docs: DataFrame, doc_id: str = "doc_id", text: str =
                 .dropDuplicates(["a", "b"]))
 
     to_leader = compared(member.select(F.col("key").alias("a"), F.col("leader").alias("b")).distinct()).checkpoint()
-    # A text at distance d from the leader can only be similar to texts whose distance is within
-    # 1 - similarity of d; two texts that are both linked to the leader need no link of their own.
-    placed = member.join(to_leader.select(F.col("a").alias("key"), F.col("b").alias("leader"), "s"), ["key", "leader"])
-    apart = placed.filter(F.col("s") < similarity).select("band", F.col("key").alias("a"), F.col("s").alias("s_a"))
-    others = placed.select("band", F.col("key").alias("b"), F.col("s").alias("s_b"))
-    missed = (apart.join(others, "band")
-              .filter((F.abs(F.col("s_a") - F.col("s_b")) <= 1 - similarity + 1e-9)
-                      & ((F.col("a") < F.col("b")) | ((F.col("s_b") >= similarity) & (F.col("a") != F.col("b")))))
-              .select("a", "b").distinct())
-    links = to_leader.union(compared(missed)).filter(F.col("s") >= similarity).select("a", "b").checkpoint()
-
-    return _report(signed, texts.drop("bands"), links)
-
-
-def _report(signed: DataFrame, texts: DataFrame, links: DataFrame) -> DataFrame:
-    classes = connected_components(links)
+    links = to_leader.filter(F.col("s") >= similarity).select("a", "b")
+    classes = connected_components(links).checkpoint()
+
+    placed = (member.join(to_leader.select(F.col("a").alias("key"), F.col("b").alias("leader"), "s"), ["key", "leader"])
+              .join(classes, F.col("key") == F.col("node"), "left")
+              .select("band", "key", "s", F.coalesce("component", "key").alias("component")).checkpoint())
+    apart = placed.filter(F.col("s") < similarity)
+    in_question = placed.join(apart.select("band").distinct(), "band", "left_semi")
+    counts = _own_shingles(candidates.join(in_question.select("key").distinct(), "key", "left_semi"))
+    all_bands = in_question.groupBy("key").agg(F.collect_set("band").alias("bands"))
+    in_question = in_question.join(counts.join(all_bands, "key"), "key")
+
+    # Texts of one class need no link of their own.  A text at distance d from the leader can only be
+    # similar to texts whose distance is within 1 - similarity of d.  And what two texts share is at
+    # most what either has in common with any other text.
+    x, y = in_question.filter(F.col("s") < similarity).alias("x"), in_question.alias("y")
+    common = F.least(F.col("x.n") - F.col("x.own"), F.col("y.n") - F.col("y.own"))
+    missed = x.join(y, (F.col("x.band") == F.col("y.band")) & (F.col("x.component") != F.col("y.component"))
+                    & (F.abs(F.col("x.s") - F.col("y.s")) <= 1 - similarity + 1e-9)
+                    & (common * (1 + similarity) >= (F.col("x.n") + F.col("y.n")) * similarity - 1e-6)
+                    & ((F.col("x.key") < F.col("y.key")) | (F.col("y.s") >= similarity))
+                    & (F.array_min(F.array_intersect("x.bands", "y.bands")) == F.col("x.band")))  # each pair once
+    missed = missed.select(F.col("x.key").alias("a"), F.col("y.key").alias("b")).distinct().checkpoint()
+    if not missed.isEmpty():
+        links = links.union(compared(missed).filter(F.col("s") >= similarity).select("a", "b")).checkpoint()
+        classes = connected_components(links)
+    return _report(signed, texts.drop("bands"), links, classes)
+
+
+def _own_shingles(texts: DataFrame) -> DataFrame:
+    """Size ``n`` of each text's shingle set, and how many of them no other of the ``texts`` has (``own``)."""
+    def sets(batches):
+        for batch in batches:
+            for part, keys in w.slices(batch.column(1), batch.column(0)):
+                hashes, first = shingles(w.split_words(part, w.ALPHANUMERIC, fold_case=True))
+                row = np.repeat(np.arange(len(part)), np.diff(first))
+                again = w.repeats(w.mix(hashes + row.astype(np.uint64)))[1]
+                yield pa.RecordBatch.from_pydict({"key": keys.take(pa.array(row[~again])),
+                                                  "shingle": hashes[~again].view(np.int64)})
+
+    rows = texts.select("key", "text").mapInArrow(sets, "key binary, shingle long")
+    own = (rows.groupBy("shingle").agg(F.min("key").alias("key"), F.count("*").alias("texts")).filter("texts = 1")
+           .groupBy("key").agg(F.count("*").alias("own")))
+    return (rows.groupBy("key").agg(F.count("*").alias("n")).join(own, "key", "left")
+            .select("key", "n", F.coalesce("own", F.lit(0)).alias("own")))
+
+
+def _report(signed: DataFrame, texts: DataFrame, links: DataFrame, classes: DataFrame) -> DataFrame:
     named = (classes.join(texts, F.col("node") == F.col("key")).groupBy("component")
              .agg(F.min(F.struct(F.col("first_id").isNull(), "first_id", "key")).alias("lead"))
              .select("component", F.col("lead.first_id").alias("class_id"), F.col("lead.key").alias("lead_key")))

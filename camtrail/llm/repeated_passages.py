@@ -103,7 +103,10 @@ def without_repeats(docs: DataFrame, doc_id: str = "doc_id", text: str = "text")
                                                   "content": _short(s["content"])})
 
     found = docs.mapInArrow(find_segments, "doc long, key long, content int")
-    shared = (found.select("doc", "key").join(_repeated(found, "content"), "key")
+    # Both joins deal out their smaller side anew, by the inverted hash: Spark splits the rows of a
+    # hot key only where both sides come straight from a shuffle, not from an aggregate.
+    repeated = _repeated(found, "content").select(F.bitwise_not("key").alias("other"), "first_doc", "differ")
+    shared = (found.select("doc", "key").join(repeated, F.bitwise_not("key") == F.col("other"))
               .filter("differ OR doc > first_doc"))
     by_doc = shared.groupBy("doc").agg(F.collect_set(F.when(~F.col("differ"), F.col("key"))).alias("repeats"),
                                        F.collect_set(F.when(F.col("differ"), F.col("key"))).alias("unclear"))
@@ -123,7 +126,10 @@ def without_repeats(docs: DataFrame, doc_id: str = "doc_id", text: str = "text")
     windows = (marked.select("doc", "text", "unclear")
                .mapInArrow(find_windows, "doc long, key long, content int"))
     first = windows.groupBy("key", "content").agg(F.min("doc").alias("first_doc"), F.max("doc").alias("last_doc"))
-    later = (windows.join(first.filter("first_doc < last_doc"), ["key", "content"]).filter("doc > first_doc")
+    first = first.filter("first_doc < last_doc").select(F.bitwise_not("key").alias("other"), F.col("content").alias("same"),
+                                                        "first_doc")
+    later = (windows.join(first, (F.bitwise_not("key") == F.col("other")) & (F.col("content") == F.col("same")))
+             .filter("doc > first_doc")
              .groupBy("doc").agg(F.collect_set("key").alias("windows")))
 
     @F.arrow_udf("struct<n_words:bigint,n_removed:bigint,kept:string>")
