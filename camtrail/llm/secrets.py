@@ -24,7 +24,7 @@ PATTERNS = [
 ]
 TOKEN = r"(?:\G|(?<![A-Za-z0-9+/_=-]))[A-Za-z0-9+/_=-]{20,}+"
 IDENTIFIER = r"(?:\G|(?<![A-Za-z0-9_]))[A-Za-z0-9_]{12,}+"
-MIN_RATIO = 1.0   # mean log-likelihood ratio per character from which a token is a secret
+MIN_RATIO = 0.3   # mean log-likelihood ratio per character from which a token is a secret
 PRIOR = 50.0      # weight of the uniform distribution in each model
 _FIRST, _SYMBOLS = 33, 94  # printable ASCII without the blank
 
