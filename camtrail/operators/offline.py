@@ -5,7 +5,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from camtrail.functions.exprs import centre
+
+def _centre(low: str, high: str) -> F.Column:
+    """Centre in double precision, also of float columns."""
+    return (F.col(low).cast("double") + F.col(high).cast("double")) / 2
+
 
 # Notebook preview size and plot margin.
 HEAD_ROWS = 300
@@ -23,7 +27,7 @@ def offline_head_slice(detections: DataFrame, n: int = HEAD_ROWS) -> DataFrame:
     return head.select(
         (F.row_number().over(w) - 1).cast("int").alias("seq"), "timestamp", "frame_id", "camera", "track_id",
         "x_min", "x_max", "y_min", "y_max",
-        centre("x_min", "x_max").alias("x_centre"), centre("y_min", "y_max").alias("y_centre"))
+        _centre("x_min", "x_max").alias("x_centre"), _centre("y_min", "y_max").alias("y_centre"))
 
 
 def offline_trajectories(detections: DataFrame, margin: float = PLOT_MARGIN) -> DataFrame:
@@ -31,10 +35,9 @@ def offline_trajectories(detections: DataFrame, margin: float = PLOT_MARGIN) ->
 
     Points are ordered inside each track's array by the global order
     (timestamp nulls last, frame_id, det_idx, camera, x_centre, track_id).
-    Tracks are ranked by their first point on the reduced one-row-per-track
-    table, and the bounds are one global aggregate read as a scalar.
+    Tracks are ranked by their first point on a table of first points alone, and the bounds are one global aggregate read as a scalar.
     """
-    x, y = centre("x_min", "x_max"), centre("y_min", "y_max")
+    x, y = _centre("x_min", "x_max"), _centre("y_min", "y_max")
     rows = detections.select("timestamp", "frame_id", "det_idx", "camera", "track_id",
                              x.alias("x_centre"), y.alias("y_centre"))
     key = F.struct(F.col("timestamp").isNull().alias("k0"), F.col("timestamp").alias("k1"),
@@ -42,15 +45,18 @@ def offline_trajectories(detections: DataFrame, margin: float = PLOT_MARGIN) ->
                    F.col("x_centre").alias("k5"), F.col("track_id").alias("k6"))
     point = F.struct(key.alias("k"), F.col("y_centre").alias("y"))
     per = rows.groupBy("track_id").agg(F.count(F.lit(1)).alias("n_points"),
-                                       F.sort_array(F.collect_list(point)).alias("_pts"),
-                                       F.min(key).alias("_first"))
+                                       F.sort_array(F.collect_list(point)).alias("_pts"))
     pts = F.transform("_pts", lambda p: F.struct(p["k"]["k1"].alias("timestamp"), p["k"]["k2"].alias("frame_id"),
                                                  p["k"]["k5"].alias("x_centre"), p["y"].alias("y_centre")))
     m = F.lit(float(margin))
     bounds = rows.agg(F.struct((F.min("x_centre") - m).alias("x_lo"), (F.max("x_centre") + m).alias("x_hi"),
                                (F.min("y_centre") - m).alias("y_lo"), (F.max("y_centre") + m).alias("y_hi"))
                       .alias("b")).scalar()
+    # The ranking passes through one task, so it gets one short row per track and none of the points.
+    first = rows.groupBy(F.col("track_id").alias("_track")).agg(F.min(key).alias("_first"))
     order = (F.row_number().over(Window.orderBy("_first")) - 1).cast("int")
-    return per.select("track_id", "n_points", pts.alias("points"), order.alias("track_order"),
+    ranked = first.select("_track", order.alias("track_order"))
+    return per.join(ranked, F.col("track_id").eqNullSafe(F.col("_track"))).select(
+                      "track_id", "n_points", pts.alias("points"), "track_order",
                       bounds["x_lo"].alias("x_lo"), bounds["x_hi"].alias("x_hi"),
                       bounds["y_lo"].alias("y_lo"), bounds["y_hi"].alias("y_hi"))

@@ -174,7 +174,7 @@ def annotation_sample(detections: DataFrame, p: float = 0.01, seed: int = 7) ->
     so the draw does not depend on partitioning or on the other tracks.  A
     camera whose draw selects nothing keeps its track with the smallest draw.
     """
-    tracks = track_summary(detections).select("camera", "track_id", "n_points")
+    tracks = detections.groupBy("camera", "track_id").agg(F.count("*").alias("n_points"))
     u = (F.xxhash64(F.lit(int(seed)), F.col("camera"), F.col("track_id")).bitwiseAND(F.lit((1 << 53) - 1))
          .cast("double") / F.lit(float(1 << 53)))
     drawn = tracks.withColumn("_u", u)

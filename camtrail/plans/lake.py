@@ -305,12 +305,12 @@ WITH h AS (SELECT * FROM detections
 SELECT CAST(ROW_NUMBER() OVER (ORDER BY timestamp ASC NULLS LAST, frame_id ASC NULLS FIRST,
                                         det_idx ASC NULLS FIRST, camera ASC NULLS FIRST) - 1 AS INTEGER) AS seq,
        timestamp, frame_id, camera, track_id, x_min, x_max, y_min, y_max,
-       CAST(x_min + x_max AS DOUBLE) / 2 AS x_centre, CAST(y_min + y_max AS DOUBLE) / 2 AS y_centre
+       (CAST(x_min AS DOUBLE) + CAST(x_max AS DOUBLE)) / 2 AS x_centre, (CAST(y_min AS DOUBLE) + CAST(y_max AS DOUBLE)) / 2 AS y_centre
 FROM h
 """
 
 OFFLINE_TRAJECTORIES_SQL = """
-WITH d AS (SELECT *, CAST(x_min + x_max AS DOUBLE) / 2 AS x_centre, CAST(y_min + y_max AS DOUBLE) / 2 AS y_centre
+WITH d AS (SELECT *, (CAST(x_min AS DOUBLE) + CAST(x_max AS DOUBLE)) / 2 AS x_centre, (CAST(y_min AS DOUBLE) + CAST(y_max AS DOUBLE)) / 2 AS y_centre
            FROM detections),
 g AS (SELECT *, ROW_NUMBER() OVER (ORDER BY timestamp ASC NULLS LAST, frame_id ASC NULLS FIRST,
                                             det_idx ASC NULLS FIRST, camera ASC NULLS FIRST,

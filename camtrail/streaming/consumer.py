@@ -29,7 +29,10 @@ from camtrail.session import ensure_utc
 log = logging.getLogger(__name__)
 
 CSV_TS_FORMAT = "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX"
-CSV_OPTIONS = {"header": "false", "timestampFormat": CSV_TS_FORMAT, "nullValue": "", "emptyValue": '""'}
+# The same options write and read, so that blanks, empty texts, quotes and line breaks come back unchanged.
+CSV_OPTIONS = {"header": "false", "timestampFormat": CSV_TS_FORMAT, "nullValue": "\\N",
+               "escape": '"', "multiLine": "true", "ignoreLeadingWhiteSpace": "false",
+               "ignoreTrailingWhiteSpace": "false"}
 OUTPUT_COLUMNS = FLAT_COLUMNS + ["det_idx"]
 ARRIVAL = ["kafka_ts", "kafka_partition", "kafka_offset"]
 TTL_SEC = 900
@@ -41,6 +44,16 @@ def apply_trigger(writer, trigger: dict | None):
     return writer.trigger(**trigger)
 
 
+def run_folder(path: str, spark: SparkSession, batch_id: int) -> str:
+    """Folder of a micro-batch: its own for every checkpoint, the same when the batch is repeated.
+
+    Batch numbers start again at 0 with a new checkpoint; the query id is kept in
+    the checkpoint and tells the runs apart.
+    """
+    run = spark.sparkContext.getLocalProperty("sql.streaming.queryId") or "none"
+    return f"{path}/run={run}/batch_id={batch_id}"
+
+
 def stream_detections(raw: DataFrame, date: str = "2025-05-24", period: str = "period1",
                       keep: list[str] | None = None) -> DataFrame:
     """Decode and flatten a stream (or batch) of raw records into tracked detections."""
@@ -115,8 +128,8 @@ def last_per_key(rows: DataFrame) -> DataFrame:
 class LogStore:
     """Key-value store kept as an append-only Parquet log of writes.
 
-    Each micro-batch writes its deduplicated upserts under ``batch_id=<id>``
-    (overwrite, so a replayed batch is idempotent).  :meth:`view` gives the
+    Each micro-batch writes its deduplicated upserts under
+    ``run=<query>/batch_id=<id>`` (overwrite, so a replayed batch is idempotent).  :meth:`view` gives the
     current content: the winning write of every key not yet expired.
     """
 
@@ -126,7 +139,7 @@ class LogStore:
 
     def upsert(self, rows: DataFrame, batch_id: int) -> None:
         out = last_per_key(rows).withColumn("written_at", F.current_timestamp())
-        out.write.mode("overwrite").parquet(f"{self.path}/batch_id={batch_id}")
+        out.write.mode("overwrite").parquet(run_folder(self.path, rows.sparkSession, batch_id))
 
     def log(self, spark: SparkSession) -> DataFrame:
         return spark.read.parquet(self.path)
@@ -143,12 +156,20 @@ class LogStore:
         return latest
 
 
+def connection_lost(error: Exception) -> bool:
+    """Whether an error of a store client means that later writes would fail too.
+
+    Clients often have connection and time-out errors of their own, so names count.
+    """
+    return any(c.__name__.endswith(("ConnectionError", "TimeoutError")) for c in type(error).__mro__)
+
+
 class ClientStore:
     """Key-value store behind a client with ``set(key, value, ex=ttl)`` (such as Redis).
 
     ``client_factory`` is called once per partition on the executors.  A
-    failed single write is logged and counted; a failure to connect raises
-    and fails the micro-batch.
+    failed single write is logged and counted; a failure to connect or a lost
+    connection raises and fails the micro-batch.
     """
 
     def __init__(self, spark: SparkSession, client_factory, ttl_sec: int = TTL_SEC):
@@ -161,13 +182,19 @@ class ClientStore:
 
         def write_partition(it):
             client = factory()
-            for r in it:
-                try:
-                    client.set(r["key"], r["value"], ex=ttl)
-                except Exception as e:
-                    # One bad row must not stop the partition: count it and go on.
-                    failed.add(1)
-                    logging.getLogger(__name__).warning("write of %s failed: %s", r["key"], e)
+            try:
+                for r in it:
+                    try:
+                        client.set(r["key"], r["value"], ex=ttl)
+                    except Exception as e:
+                        if connection_lost(e):
+                            raise
+                        # One bad row must not stop the partition: count it and go on.
+                        failed.add(1)
+                        logging.getLogger(__name__).warning("write of %s failed: %s", r["key"], e)
+            finally:
+                if hasattr(client, "close"):
+                    client.close()
 
         last_per_key(rows).select("key", "value").foreachPartition(write_partition)
 
@@ -197,13 +224,14 @@ class ConsumerBatch:
                                            "batch_id long, records long, corrupt long, rows_written long, "
                                            "skipped_empty boolean")
                      .withColumn("processed_at", F.current_timestamp())
-                     .write.mode("overwrite").parquet(f"{self.progress_path}/batch_id={batch_id}"))
+                     .write.mode("overwrite").parquet(run_folder(self.progress_path, spark, batch_id)))
                 if rows == 0:
                     return
                 out = flat.select(*OUTPUT_COLUMNS)
                 if self.console:
                     out.show(20, truncate=False)
-                out.write.mode("overwrite").options(**CSV_OPTIONS).csv(f"{self.csv_path}/batch_id={batch_id}")
+                (out.write.mode("overwrite").options(**CSV_OPTIONS)
+                 .csv(run_folder(self.csv_path, batch.sparkSession, batch_id)))
                 if self.store is not None:
                     self.store.upsert(kv_rows(flat), batch_id)
             finally:
@@ -257,6 +285,11 @@ def start_lake_sink(spark: SparkSession, raw: DataFrame, lake_path: str, checkpo
     return apply_trigger(writer, trigger).start()
 
 
+def read_lake(spark: SparkSession, lake_path: str) -> DataFrame:
+    """The lake's rows; dates are text there, though readers take the folder names for dates."""
+    return spark.read.parquet(lake_path).withColumn("date", F.col("date").cast("string"))
+
+
 def run_until_any_stops(spark: SparkSession, queries: list[StreamingQuery]) -> None:
     """Block until any query terminates; an error in one stops the others and is raised."""
     try:
