@@ -12,59 +12,63 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from camtrail.functions.exprs import centre, to_int_track
-from camtrail.schemas import FRAME_MESSAGE, FRAME_TS_FORMAT
+from camtrail.functions.json_text import is_one_object, parse_framed, text_only
+from camtrail.schemas import DETECTION_STRUCT, FRAME_MESSAGE, FRAME_TS_FORMAT
 
-_CORRUPT_FIELD = "_corrupt_record"
-_PARSE_SCHEMA = T.StructType(FRAME_MESSAGE.fields + [T.StructField(_CORRUPT_FIELD, T.StringType())])
-_PARSE_OPTS = {"mode": "PERMISSIVE", "columnNameOfCorruptRecord": _CORRUPT_FIELD,
-               "allowNonNumericNumbers": "true"}
-_MEMBERS = [f.name for f in FRAME_MESSAGE.fields]
+# The text members once more, with their JSON type kept.
+_TEXT_MEMBERS = T.StructType([
+    T.StructField("source_id", T.VariantType()),
+    T.StructField("detections", T.ArrayType(T.StructType([T.StructField("class_name", T.VariantType())])))])
+# A text member followed by something else than text or null.
+_OTHER_THAN_TEXT = r'"(source_id|class_name)"\s*:\s*[^"\sn]'
 
 DECODED_COLUMNS = ["corrupt", "timestamp", "vehicles", "frame_id", "elapsed_time_sec",
                    "camera", "detections", "n_detections"]
 
 
-def _is_json_object(value: F.Column) -> F.Column:
-    """True when the text parses as a JSON object (NaN numbers allowed)."""
-    return F.from_json(value, T.MapType(T.StringType(), T.StringType()),
-                       {"allowNonNumericNumbers": "true"}).isNotNull()
+def _text_members(value: F.Column, parsed: F.Column) -> tuple[F.Column, F.Column]:
+    """Camera and detections of a parsed message, with null for text members that hold no text.
+
+    Only messages where a quick look finds such a member are parsed again.
+    """
+    typed = F.get(parse_framed(value, _TEXT_MEMBERS)["value"], F.lit(0))
+    names = [f.name for f in DETECTION_STRUCT.fields if f.name != "class_name"]
+
+    def checked(d, i):
+        name = text_only(F.get(typed["detections"], i)["class_name"], d["class_name"])
+        return F.when(d.isNotNull(), F.struct(*[d[n].alias(n) for n in names], name.alias("class_name")))
+
+    other = value.rlike(_OTHER_THAN_TEXT)
+    return (F.when(other, text_only(typed["source_id"], parsed["source_id"])).otherwise(parsed["source_id"]),
+            F.when(other, F.transform(parsed["detections"], checked)).otherwise(parsed["detections"]))
 
 
 def decode_messages(raw: DataFrame, value_col: str = "value") -> DataFrame:
     """Add the decoded frame members to every raw record.
 
-    ``corrupt`` is true when the value is null or is not a JSON object; all
+    ``corrupt`` is true when the value is null or is not exactly one JSON object; all
     decoded members are then null.  A member missing or of the wrong type is
     null on its own.  The timestamp must read exactly 'yyyy-MM-ddTHH:mm:ss'
     (UTC); anything else is null.
-
-    The map parse that tells a broken text from a wrongly typed member only
-    runs for the few records the typed parse flagged, so the common path
-    parses each value once.
     """
-    p = F.col("_m")
-    all_null = F.lit(True)
-    for m in _MEMBERS:
-        all_null = all_null & p[m].isNull()
-    suspect = p[_CORRUPT_FIELD].isNotNull() | all_null
-    corrupt = (F.when(F.col(value_col).isNull(), F.lit(True))
-               .when(suspect, ~_is_json_object(F.col(value_col)))
-               .otherwise(F.lit(False)))
+    value = F.col(value_col)
+    p = F.get(F.col("_m")["value"], F.lit(0))
+    camera, detections = _text_members(value, p)
     ok = ~F.col("corrupt")
 
     def member(e):
         return F.when(ok, e)
 
     return (raw
-            .withColumn("_m", F.from_json(F.col(value_col), _PARSE_SCHEMA, _PARSE_OPTS))
-            .withColumn("corrupt", corrupt)
+            .withColumn("_m", parse_framed(value, FRAME_MESSAGE))
+            .withColumn("corrupt", ~is_one_object(F.col("_m")))
             .withColumns({
                 "timestamp": member(F.try_to_timestamp(p["timestamp"], F.lit(FRAME_TS_FORMAT))),
                 "vehicles": member(p["vehicles"]),
                 "frame_id": member(p["frame_id"]),
                 "elapsed_time_sec": member(p["elapsed_time_sec"]),
-                "camera": member(p["source_id"]),
-                "detections": member(p["detections"]),
+                "camera": member(camera),
+                "detections": member(detections),
             })
             .withColumn("n_detections", F.size("detections").cast("int"))
             .withColumn("n_detections", F.when(F.col("detections").isNotNull(), F.col("n_detections")))

@@ -12,13 +12,15 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from camtrail.functions.exprs import round_half_even
+from camtrail.functions.json_text import is_one_object, parse_framed
 from camtrail.functions.sequence import Order, int_bucket, lag_name, sequence
 from camtrail.schemas import DETECTION_KEY_PREFIX, KV_PAYLOAD, KV_TS_FORMAT
 
 TTL_SEC = 900
+# The dashboard recomputes this often.
+REFRESH_SEC = 10
 # The dashboard keeps this many rows after sorting by track (its "tail").
 DASHBOARD_TAIL = 1000
 # Size of the dashboard's colour palette.
@@ -52,40 +54,28 @@ def as_of_column(writes: DataFrame, as_of) -> Column:
 
 
 def kv_ttl_view(writes: DataFrame, as_of=None, ttl_sec: int = TTL_SEC) -> DataFrame:
-    """Store content at ``as_of``: last write per key, kept while younger than ``ttl_sec``."""
+    """Store content at ``as_of``: last write per key, kept while younger than ``ttl_sec``.
+
+    A key is live exactly when it has a write in that time, so older writes are
+    left out before the aggregate.
+    """
     at = as_of_column(writes, as_of)
-    latest = kv_latest(writes.filter(F.col("written_at") <= at))
     ttl = F.make_dt_interval(secs=F.lit(ttl_sec))
-    return (latest.filter(F.col("written_at") > at - ttl)
-            .select("key", "value", "written_at", (F.col("written_at") + ttl).alias("expires_at")))
-
-
-_PAYLOAD_PARSE = T.StructType(KV_PAYLOAD.fields + [T.StructField("_corrupt_record", T.StringType())])
-
-
-def _is_json_object(value: Column) -> Column:
-    return F.from_json(value, T.MapType(T.StringType(), T.StringType()),
-                       {"allowNonNumericNumbers": "true"}).isNotNull()
+    latest = kv_latest(writes.filter((F.col("written_at") <= at) & (F.col("written_at") > at - ttl)))
+    return (latest
+            .select("key", "value", "det_idx", "written_at", (F.col("written_at") + ttl).alias("expires_at")))
 
 
 def decode_payload(df: DataFrame) -> DataFrame:
     """Add the flat detection members of ``value`` and ``payload_ok``.
 
-    ``payload_ok`` is false when the value is null or not a JSON object.
+    ``payload_ok`` is false when the value is null or not exactly one JSON object.
     """
-    p = F.col("_p")
-    all_null = F.lit(True)
-    for f in KV_PAYLOAD.fields:
-        all_null = all_null & p[f.name].isNull()
-    suspect = p["_corrupt_record"].isNotNull() | all_null
-    ok = (F.when(F.col("value").isNull(), F.lit(False))
-          .when(suspect, _is_json_object(F.col("value")))
-          .otherwise(F.lit(True)))
+    p = F.get(F.col("_p")["value"], F.lit(0))
     members = {f.name: p[f.name] for f in KV_PAYLOAD.fields}
     members["timestamp"] = F.try_to_timestamp(p["timestamp"], F.lit(KV_TS_FORMAT))
-    return (df.withColumn("_p", F.from_json("value", _PAYLOAD_PARSE,
-                                            {"columnNameOfCorruptRecord": "_corrupt_record"}))
-            .withColumn("payload_ok", ok)
+    return (df.withColumn("_p", parse_framed(F.col("value"), KV_PAYLOAD))
+            .withColumn("payload_ok", is_one_object(F.col("_p")))
             .withColumns(members).drop("_p"))
 
 
@@ -107,11 +97,49 @@ def kv_payload(writes: DataFrame) -> DataFrame:
     return rows.filter(F.col("payload_ok")).select(*PAYLOAD_COLUMNS)
 
 
-def kv_payload_skipped(writes: DataFrame) -> DataFrame:
-    """Number of live detection keys skipped for a null or undecodable value."""
-    rows = live_detection_rows(kv_latest(writes))
-    return rows.agg(F.count(F.when(~F.col("payload_ok"), F.lit(1))).alias("skipped"),
-                    F.count(F.lit(1)).alias("keys"))
+def _next_refresh(micros: Column, every_sec: int) -> Column:
+    """The first refresh instant not before a time, both in microseconds since 1970."""
+    return micros + F.pmod(-micros, F.lit(every_sec * 1_000_000))
+
+
+def kv_payload_skipped(writes: DataFrame, every_sec: int = REFRESH_SEC, ttl_sec: int = TTL_SEC) -> DataFrame:
+    """Live detection keys per dashboard refresh, and those left out for a null or undecodable value.
+
+    Writes are first reduced to the last one of every key and refresh.  It
+    stands from that refresh until the key's next one or its expiry, so each
+    counts +1 where it starts and -1 where it ends, and a running sum gives the
+    keys live at every refresh.  No key is expanded refresh by refresh.
+    """
+    ttl = F.lit(ttl_sec * 1_000_000)
+    written = F.unix_micros("written_at")
+    det = writes.filter(F.col("key").startswith(DETECTION_KEY_PREFIX) & F.col("written_at").isNotNull())
+    last = (det.groupBy("key", _next_refresh(written, every_sec).alias("_from")).agg(_last_write().alias("_w"))
+            .select("key", "_from", "_w.value", _next_refresh(F.unix_micros("_w.written_at") + ttl, every_sec).alias("_expiry")))
+    ok = is_one_object(parse_framed(F.col("value"), KV_PAYLOAD))
+    last = last.select("key", "_from", "_expiry", (-F.col("_from")).alias("_desc"),
+                       F.col("value").isNull().cast("int").alias("_null"),
+                       (F.col("value").isNotNull() & ~ok).cast("int").alias("_bad"))
+    hour = F.floor(F.col("_desc") / F.lit(3_600_000_000)).cast("long")
+    s = sequence(last, ["key"], Order("_desc"), hour, lag_cols=["_from"])
+    until = F.least(F.col(lag_name("_from", 1)), F.col("_expiry"))
+    change = F.explode(F.array(F.struct(F.col("_from").alias("at"), F.lit(1).alias("by")),
+                               F.struct(until.alias("at"), F.lit(-1).alias("by"))))
+    changes = (s.select(change.alias("_c"), "_null", "_bad").groupBy(F.col("_c.at").alias("_change"))
+               .agg(F.sum("_c.by").alias("_live"), F.sum(F.col("_c.by") * F.col("_null")).alias("_nulls"),
+                    F.sum(F.col("_c.by") * F.col("_bad")).alias("_bads")))
+    ends = writes.agg(_next_refresh(F.min(written), every_sec).alias("_lo"),
+                      _next_refresh(F.max(written) + ttl, every_sec).alias("_hi")).filter("_lo IS NOT NULL")
+    refreshes = ends.select(F.explode(F.sequence("_lo", "_hi", F.lit(every_sec * 1_000_000))).alias("_at"))
+    # One row per refresh of the calendar: the running sums run over that small table.
+    so_far = Window.orderBy("_at").rowsBetween(Window.unboundedPreceding, 0)
+
+    def running(c):
+        return F.sum(F.coalesce(F.col(c), F.lit(0))).over(so_far).cast("long")
+
+    return (refreshes.join(changes, F.col("_at") == F.col("_change"), "left")
+            .select(F.timestamp_micros("_at").alias("refresh_at"), running("_live").alias("live_keys"),
+                    running("_nulls").alias("null_values"), running("_bads").alias("undecodable"))
+            .withColumn("skipped", F.col("null_values") + F.col("undecodable")))
 
 
 def kv_key_collisions(writes: DataFrame) -> DataFrame:
@@ -247,11 +275,7 @@ def recent_by_time(payload: DataFrame, n: int = DASHBOARD_TAIL) -> DataFrame:
 
 def dashboard_live_rows(writes: DataFrame, as_of=None, ttl_sec: int = TTL_SEC) -> DataFrame:
     """Decoded detection rows of the store as it stood at ``as_of``."""
-    at = as_of_column(writes, as_of)
-    det = writes.filter(F.col("key").startswith(DETECTION_KEY_PREFIX) & (F.col("written_at") <= at))
-    latest = kv_latest(det)
-    ttl = F.make_dt_interval(secs=F.lit(ttl_sec))
-    live = latest.filter(F.col("written_at") > at - ttl)
+    live = kv_ttl_view(writes.filter(F.col("key").startswith(DETECTION_KEY_PREFIX)), as_of_column(writes, as_of), ttl_sec)
     return live_detection_rows(live).filter(F.col("payload_ok")).select(*PAYLOAD_COLUMNS)
 
 
@@ -263,28 +287,45 @@ def dashboard_tail(kin: DataFrame, n: int = DASHBOARD_TAIL) -> DataFrame:
         "track_id", round_half_even("x_centre").alias("x_centre"), round_half_even("y_centre").alias("y_centre"),
         "frame_id", round_half_even("x_velocity").alias("x_velocity"),
         round_half_even("y_velocity").alias("y_velocity"), round_half_even("confiance").alias("confiance"),
-        "det_idx", "camera", "timestamp", "class_name", F.col("x_velocity").alias("_raw_xv"),
-        F.col("x_centre").alias("_raw_x"), F.col("y_centre").alias("_raw_y"))
+        "det_idx", "camera", "timestamp")
 
 
 def dashboard_refresh(writes: DataFrame, as_of=None, n: int = DASHBOARD_TAIL) -> DataFrame:
     """Display table of the dashboard: the rounded tail of per-track motion of live rows."""
     kin = kv_track_kinematics(dashboard_live_rows(writes, as_of))
-    return dashboard_tail(kin, n).select("track_id", "x_centre", "y_centre", "frame_id", "x_velocity",
-                                         "y_velocity", "confiance", "det_idx", "camera", "timestamp")
+    return dashboard_tail(kin, n)
+
 
+def dashboard_summaries(writes: DataFrame, as_of=None, margin: float = 50.0) -> DataFrame:
+    """The dashboard's side tables over all live detections, one row per (section, item).
 
-def dashboard_summaries(writes: DataFrame, as_of=None, n: int = DASHBOARD_TAIL, margin: float = 50.0) -> dict:
-    """The dashboard's side tables over its tail: metrics, class counts, bounds, trajectories."""
-    tail = dashboard_tail(kv_track_kinematics(dashboard_live_rows(writes, as_of)), n)
-    metrics = tail.agg(F.count_distinct("track_id").alias("vehicles"),
-                       F.avg("_raw_xv").alias("mean_x_velocity"))
-    classes = (tail.filter(F.col("class_name").isNotNull()).groupBy("class_name")
-               .agg(F.count(F.lit(1)).alias("count")).orderBy(F.desc("count"), "class_name"))
+    ``metric``: distinct tracks and mean horizontal velocity; ``class``:
+    detections per class; ``bounds``: centres widened by ``margin`` pixels;
+    ``trajectory``: detections per track, with its ``points`` in frame order.
+    Detections without a track have velocity 0.  Without live detections the
+    metric and bounds items remain.
+    """
+    live = dashboard_live_rows(writes, as_of)
+    velocity = (kv_track_kinematics(live).select("track_id", "x_centre", "y_centre", "x_velocity")
+                .unionByName(live.filter("track_id IS NULL")
+                             .select("track_id", "x_centre", "y_centre", F.lit(0.0).alias("x_velocity"))))
     m = F.lit(float(margin))
-    bounds = tail.agg((F.min("_raw_x") - m).alias("x_lo"), (F.max("_raw_x") + m).alias("x_hi"),
-                      (F.min("_raw_y") - m).alias("y_lo"), (F.max("_raw_y") + m).alias("y_hi"))
-    point = F.struct(F.col("frame_id").alias("frame_id"), F.col("det_idx").alias("det_idx"),
-                     F.col("_raw_x").alias("x_centre"), F.col("_raw_y").alias("y_centre"))
-    trajectories = tail.groupBy("track_id").agg(F.sort_array(F.collect_list(point)).alias("points"))
-    return {"metrics": metrics, "classes": classes, "bounds": bounds, "trajectories": trajectories}
+    totals = {("metric", "vehicles"): F.count_distinct("track_id").cast("double"),
+              ("metric", "mean_x_velocity"): F.avg("x_velocity"),
+              ("bounds", "x_lo"): F.min("x_centre") - m, ("bounds", "x_hi"): F.max("x_centre") + m,
+              ("bounds", "y_lo"): F.min("y_centre") - m, ("bounds", "y_hi"): F.max("y_centre") + m}
+    items = F.array(*[F.struct(F.lit(section).alias("section"), F.lit(item).alias("item"), F.col(item).alias("value"))
+                      for section, item in totals])
+    no_points = F.lit(None).cast("array<struct<frame_id:int,x_centre:double,y_centre:double>>").alias("points")
+    fixed = (velocity.agg(*[value.alias(item) for (_, item), value in totals.items()])
+             .select(F.inline(items)).select("*", no_points))
+    rows = F.count(F.lit(1)).cast("double").alias("value")
+    classes = (live.filter("class_name IS NOT NULL").groupBy(F.col("class_name").alias("item")).agg(rows)
+               .select(F.lit("class").alias("section"), "item", "value", no_points))
+    point = F.struct("frame_id", "det_idx", "camera", "timestamp", "x_centre", "y_centre")
+    tracks = (live.filter("track_id IS NOT NULL").groupBy("track_id")
+              .agg(rows, F.sort_array(F.collect_list(point)).alias("_points"))
+              .select(F.lit("trajectory").alias("section"), F.col("track_id").cast("string").alias("item"), "value",
+                      F.transform("_points", lambda p: F.struct(p["frame_id"].alias("frame_id"), p["x_centre"].alias("x_centre"),
+                                                                p["y_centre"].alias("y_centre"))).alias("points")))
+    return fixed.unionByName(classes).unionByName(tracks)

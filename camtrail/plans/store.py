@@ -13,7 +13,7 @@ def kv_latest(spark, data_dir):
 
 def kv_ttl_view(spark, data_dir, as_of=None, ttl_sec: int = st.TTL_SEC):
     """Store content at ``as_of`` (default: the last write) with 900 s expiry."""
-    return st.kv_ttl_view(t.kv_writes(spark, data_dir), as_of, ttl_sec)
+    return st.kv_ttl_view(t.kv_writes(spark, data_dir), as_of, ttl_sec).drop("det_idx")
 
 
 def kv_payload(spark, data_dir):
@@ -22,7 +22,7 @@ def kv_payload(spark, data_dir):
 
 
 def kv_payload_skipped(spark, data_dir):
-    """Count of live detection keys whose value is null or undecodable."""
+    """Live detection keys at every dashboard refresh, and those left out for a null or undecodable value."""
     return st.kv_payload_skipped(t.kv_writes(spark, data_dir))
 
 
@@ -74,7 +74,7 @@ def dashboard_refresh(spark, data_dir, as_of=None):
 
 
 def dashboard_summaries(spark, data_dir, as_of=None):
-    """Side tables of the dashboard tail: metrics, class counts, bounds, trajectories."""
+    """Side tables of all live detections: metrics, class counts, bounds, trajectories."""
     return st.dashboard_summaries(t.kv_writes(spark, data_dir), as_of)
 
 
@@ -213,3 +213,40 @@ FROM tail
 SCATTER_POINTS_SQL = _PAYLOAD + """
 SELECT x_centre, y_centre, track_id, confiance FROM payload
 """
+
+KV_PAYLOAD_SKIPPED_SQL = """
+WITH r AS (SELECT UNNEST(generate_series(CAST(ceil(epoch_us(MIN(written_at)) / 1e7) AS BIGINT),
+                                         CAST(ceil((epoch_us(MAX(written_at)) + 900000000) / 1e7) AS BIGINT))) AS slot
+           FROM kv_writes),
+t AS (SELECT make_timestamp(slot * 10000000) AS refresh_at FROM r),
+live AS (SELECT t.refresh_at, k.key, arg_max(struct_pack(v := k.value), (k.written_at, COALESCE(k.batch_id, -1),
+                                             COALESCE(k.frame_id, -1), COALESCE(k.det_idx, -1), COALESCE(k.value, ''))).v AS value
+         FROM t JOIN kv_writes k ON k.written_at <= t.refresh_at AND k.written_at > t.refresh_at - INTERVAL 900 SECOND
+         WHERE starts_with(k.key, 'detection:') GROUP BY t.refresh_at, k.key),
+s AS (SELECT refresh_at, value IS NULL AS is_null,
+             value IS NOT NULL AND COALESCE((CASE WHEN json_valid(value) THEN json_type(value) END) <> 'OBJECT', TRUE) AS bad
+      FROM live)
+SELECT t.refresh_at, COUNT(s.refresh_at) AS live_keys, COUNT(*) FILTER (is_null) AS null_values,
+       COUNT(*) FILTER (bad) AS undecodable, COUNT(*) FILTER (is_null OR bad) AS skipped
+FROM t LEFT JOIN s USING (refresh_at) GROUP BY t.refresh_at
+"""
+
+DASHBOARD_SUMMARIES_SQL = """
+WITH a AS (SELECT MAX(written_at) AS as_of FROM kv_writes),
+src AS (SELECT k.* FROM kv_writes k, a
+        WHERE k.written_at > a.as_of - INTERVAL 900 SECOND AND starts_with(k.key, 'detection:')),
+""" + _LATEST + "," + _PAYLOAD_CTE + "," + _KIN_CTE + """,
+v AS (SELECT track_id, x_centre, y_centre, x_delta / 30.0 AS xv FROM kin
+      UNION ALL SELECT track_id, x_centre, y_centre, 0.0 FROM payload WHERE track_id IS NULL)
+SELECT 'metric' AS section, 'vehicles' AS item, CAST(COUNT(DISTINCT track_id) AS DOUBLE) AS value, NULL AS points FROM v
+UNION ALL SELECT 'metric', 'mean_x_velocity', AVG(xv), NULL FROM v
+UNION ALL SELECT 'bounds', 'x_lo', MIN(x_centre) - 50, NULL FROM v
+UNION ALL SELECT 'bounds', 'x_hi', MAX(x_centre) + 50, NULL FROM v
+UNION ALL SELECT 'bounds', 'y_lo', MIN(y_centre) - 50, NULL FROM v
+UNION ALL SELECT 'bounds', 'y_hi', MAX(y_centre) + 50, NULL FROM v
+UNION ALL SELECT 'class', class_name, COUNT(*), NULL FROM payload WHERE class_name IS NOT NULL GROUP BY class_name
+UNION ALL SELECT 'trajectory', CAST(track_id AS VARCHAR), COUNT(*),
+                 list({'frame_id': frame_id, 'x_centre': x_centre, 'y_centre': y_centre}
+                      ORDER BY frame_id NULLS FIRST, det_idx NULLS FIRST, camera NULLS FIRST, timestamp NULLS FIRST)
+          FROM payload WHERE track_id IS NOT NULL GROUP BY track_id
+"""
