@@ -8,7 +8,6 @@ Parquet scan of whatever the caller keeps.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from camtrail.session import ensure_utc
@@ -21,20 +20,21 @@ def table_path(data_dir: str, name: str) -> str:
     return f"{data_dir.rstrip('/')}/{name}.parquet"
 
 
-def as_utc_timestamps(df: DataFrame) -> DataFrame:
-    """Times are stored without zone as UTC wall clock; expose them as TIMESTAMP.
+def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
+    """A table with its times as TIMESTAMP.
 
-    With the session pinned to UTC the cast keeps every value unchanged.
+    Times are stored without zone as UTC wall clock and the session is pinned
+    to UTC, so reading them as TIMESTAMP keeps every value.  Asking the scan for
+    that type, instead of casting afterwards, lets time filters reach Parquet.
     """
-    ntz = [f.name for f in df.schema.fields if isinstance(f.dataType, T.TimestampNTZType)]
-    if not ntz:
-        return df
-    return df.withColumns({c: F.col(c).cast("timestamp") for c in ntz})
-
-
-def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     ensure_utc(spark)
-    return as_utc_timestamps(spark.read.parquet(table_path(data_dir, name)))
+    path = table_path(data_dir, name)
+    table = spark.read.parquet(path)
+    if not any(isinstance(f.dataType, T.TimestampNTZType) for f in table.schema):
+        return table
+    return spark.read.schema(T.StructType([
+        T.StructField(f.name, T.TimestampType() if isinstance(f.dataType, T.TimestampNTZType) else f.dataType)
+        for f in table.schema])).parquet(path)
 
 
 def frame_messages(spark, data_dir):

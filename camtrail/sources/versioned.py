@@ -59,6 +59,11 @@ def current(spark: SparkSession, root: str) -> str | None:
     return None if v < 0 else f"{root.rstrip('/')}/v={v:012d}"
 
 
+def publish_next(df: DataFrame, root: str) -> str:
+    """Publish ``df`` after all versions there are, whichever run wrote them."""
+    return publish(df, root, current_version(df.sparkSession, root) + 1)
+
+
 def read_current(spark: SparkSession, root: str) -> DataFrame | None:
     path = current(spark, root)
     return spark.read.parquet(path) if path else None
