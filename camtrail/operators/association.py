@@ -75,8 +75,7 @@ def iou_pairs(detections: DataFrame, min_iou: float = 0.3) -> DataFrame:
         (F.col("a_track_id") == F.col("b_track_id")).alias("same_track"))
 
 
-def track_stitching(spark: SparkSession, detections: DataFrame, min_iou: float = 0.3,
-                    max_rounds: int = 64) -> DataFrame:
+def track_stitching(spark: SparkSession, detections: DataFrame, min_iou: float = 0.3) -> DataFrame:
     """Chains of mutually best pairs, each node with its chain's first node and size.
 
     Mutual-best pairs give every box at most one predecessor and one
@@ -100,9 +99,7 @@ def track_stitching(spark: SparkSession, detections: DataFrame, min_iou: float =
            .join(pred, "node", "left")
            .select("node", F.coalesce("ptr", "node").alias("ptr"), (F.col("ptr").isNotNull()).alias("active"))
            .checkpoint())
-    for _ in range(max_rounds):
-        if ptr.filter("active").isEmpty():
-            break
+    while not ptr.filter("active").isEmpty():
         hop = ptr.select(F.col("node").alias("_n"), F.col("ptr").alias("_p"), F.col("active").alias("_a"))
         ptr = (ptr.join(hop, ptr["ptr"] == hop["_n"], "left")
                .select("node", F.when(F.col("active"), F.col("_p")).otherwise(F.col("ptr")).alias("ptr"),

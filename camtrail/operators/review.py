@@ -5,8 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from camtrail.functions.sequence import hour_bucket, lag_name, sequence
-from camtrail.operators.kinematics import TIE_BREAK, TRACK_KEYS, motion_features, track_order, with_centres
+from camtrail.functions.sequence import Order, hour_bucket, lag_name, sequence
+from camtrail.operators.kinematics import TRACK_KEYS, motion_features, track_order, with_centres
 
 BOX = ["x_min", "y_min", "x_max", "y_max"]
 
@@ -24,9 +24,9 @@ def stalled_tracks(detections: DataFrame, still_speed: float = 0.5, min_still_se
     dx = F.col("x_centre") - F.col(lag_name("x_centre", 1))
     dy = F.col("y_centre") - F.col(lag_name("y_centre", 1))
     still = F.coalesce(F.sqrt(dx * dx + dy * dy) <= F.lit(float(still_speed)), F.lit(False))
-    flagged = s1.select("camera", "track_id", "timestamp", "frame_id", "det_idx", "ingested_at", *TIE_BREAK,
+    flagged = s1.select("camera", "track_id", "timestamp", F.col("_pos").alias("_at"),
                         "x_centre", "y_centre", still.alias("_still"), F.when(still, 0).otherwise(1).alias("_moves"))
-    s2 = sequence(flagged, TRACK_KEYS, track_order(), hour_bucket("timestamp"), sum_cols=["_moves"])
+    s2 = sequence(flagged, TRACK_KEYS, Order("_at"), hour_bucket("timestamp"), sum_cols=["_moves"])
     stretches = (s2.filter(F.col("_still") & F.col("timestamp").isNotNull())
                  .groupBy("camera", "track_id", F.col("_cum__moves").alias("stretch"))
                  .agg(F.min("timestamp").alias("still_start"), F.max("timestamp").alias("still_end"),

@@ -290,10 +290,11 @@ def read_lake(spark: SparkSession, lake_path: str) -> DataFrame:
     return spark.read.parquet(lake_path).withColumn("date", F.col("date").cast("string"))
 
 
-def run_until_any_stops(spark: SparkSession, queries: list[StreamingQuery]) -> None:
+def run_until_any_stops(queries: list[StreamingQuery]) -> None:
     """Block until any query terminates; an error in one stops the others and is raised."""
     try:
-        spark.streams.awaitAnyTermination()
+        while all(q.isActive for q in queries):
+            queries[0].awaitTermination(1)
     finally:
         for q in queries:
             if q.isActive:

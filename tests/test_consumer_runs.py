@@ -5,7 +5,7 @@ import datetime as dt
 import pytest
 
 from camtrail.schemas import FLAT_DETECTION
-from camtrail.streaming import consumer
+from camtrail.streaming import consume, consumer
 from camtrail.streaming.sources import RAW_RECORD, folder_frames
 
 ODD_TEXTS = [" both ends ", "", None, 'a "quoted" part', "back\\slash", '\\"', "two\nlines", "a,b", '""', "é"]
@@ -50,3 +50,16 @@ def test_lost_connection_fails_the_batch(spark):
     flat = consumer.stream_detections(spark.createDataFrame([record], RAW_RECORD), keep=consumer.ARRIVAL)
     with pytest.raises(Exception, match="gone"):
         consumer.ClientStore(spark, Client).upsert(consumer.kv_rows(flat), 0)
+
+
+def test_consumer_program_reads_a_folder(spark, tmp_path, capsys):
+    records = [("frames-live", 0, i, dt.datetime(2025, 5, 24, 0, 0, i), _message(i)) for i in range(3)]
+    spark.createDataFrame(records, RAW_RECORD).write.parquet(str(tmp_path / "topic"))
+    folders = [x for name in ("csv", "store", "progress", "checkpoint") for x in (f"--{name}", str(tmp_path / name))]
+    consume.main(["--folder", str(tmp_path / "topic"), *folders, "--date", "2025-06-01", "--period", "noon",
+                  "--once", "--console"])
+    rows = consumer.read_detection_csv(spark, str(tmp_path / "csv"), with_det_idx=True).collect()
+    assert [(str(r.date), r.period) for r in rows] == [("2025-06-01", "noon")] * 3
+    assert consumer.LogStore(str(tmp_path / "store")).view(spark).count() == 3
+    assert spark.read.parquet(str(tmp_path / "progress")).agg({"records": "sum"}).first()[0] == 3
+    assert "noon" in capsys.readouterr().out

@@ -137,7 +137,9 @@ def test_stalled_and_collisions_on_built_rows(spark):
 def test_kalman_on_built_rows(spark):
     df = _built_lake(spark)
     out = models.kalman_tracks(df).collect()
-    assert len(out) == df.filter(F.col("timestamp").isNotNull()).count()
+    assert len(out) == df.count()
+    untimed = models.kalman_tracks(df.withColumn("timestamp", F.lit(None).cast("timestamp"))).collect()
+    assert len(untimed) == df.count() and all(r["segment"] is None and r["x"] is None for r in untimed)
     still = [r for r in out if r["track_id"] == 1]
     assert all(abs(r["x"] - 110.0) < 1e-6 for r in still)
     assert all(r["innovation"] is None or r["innovation"] < 1e-6 for r in still)
