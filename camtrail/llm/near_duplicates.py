@@ -142,7 +142,7 @@ def near_duplicate_classes(docs: DataFrame, doc_id: str = "doc_id", text: str =
 
     keyed = docs.mapInArrow(with_key, f"doc_id {id_type}, text string, key binary").filter("key IS NOT NULL")
     candidates = (keyed.join(wanted, "key").filter(F.col("doc_id").eqNullSafe(F.col("first_id")))
-                  .select("key", "text").checkpoint())
+                  .select("key", "text").dropDuplicates(["key"]).checkpoint())  # rows may repeat
 
     def compared(pairs: DataFrame) -> DataFrame:
         """``a``, ``b`` and their similarity ``s`` on the full shingle sets."""

@@ -97,6 +97,17 @@ def test_large_group_of_copies_of_one_text_is_one_class(spark):
     assert [r.class_id for r in classes.select("class_id").distinct().collect()] == [0]
 
 
+def test_repeated_row_keeps_its_partner(spark):
+    rng = random.Random(0)
+    base = [f"w{rng.randrange(10 ** 6)}" for _ in range(100)]
+    group = [" ".join(base), *(" ".join([*base[:-1], f"x{i}"]) for i in range(8))]
+    # Like only the shorter text, with which it shares no band that the larger group does not lead.
+    repeated = " ".join([*base[:88], *(f"r{i}" for i in range(12))])
+    rows = [*enumerate([*group, " ".join(base[:93])]), (10, repeated), (10, repeated)]
+    classes = near_duplicates.near_duplicate_classes(spark.createDataFrame(rows, "doc_id long, text string"))
+    assert {(r.doc_id, r.class_id, r.n_links) for r in classes.collect() if r.doc_id == 10} == {(10, 0, 2)}
+
+
 def test_repeated_passages_match_all_windows(docs, empty):
     seen, wanted = {}, []
     rows = sorted(((2 ** 63 - 1 if r.doc_id is None else r.doc_id, r.text) for r in docs.collect()), key=lambda r: r[0])
