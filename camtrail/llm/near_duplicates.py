@@ -1,22 +1,21 @@
 """Near duplicates: texts whose sets of five-word shingles have a Jaccard similarity of 0.8 or more.
 
-Candidates come from MinHash banding.  Bands that many texts share are not
-expanded into all pairs: every text of a bucket is compared with the bucket's
-leader, on the full shingle sets, and links join texts into classes.  Only
-texts that turn out less similar to their leader can have partners in another
-class that this misses.  Bounds on the Jaccard distance rule out nearly all of
-those pairs, and the rest is compared in a second round.
+Candidates come from MinHash banding: every two distinct texts that share a
+band are compared on their full shingle sets.  Texts are dealt into blocks of
+bounded size, and each two blocks with a band in common are compared at once by
+a matrix product, so a large group is split over many tasks and its pairs never
+become rows.
 """
 
 from __future__ import annotations
 
 import math
+from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import DoubleType
 
 from camtrail.functions.joins import bounded_broadcast
 from camtrail.llm import words as w
@@ -28,6 +27,8 @@ SHINGLE = 5
 SIMILARITY = 0.8
 RECALL = 0.999  # chance that a pair at exactly SIMILARITY shares a band
 ROWS = 6        # hashes per band; more let fewer dissimilar texts through and need more bands
+BLOCK = 256     # texts of a block, about
+_COLUMNS = 4096  # shingles per matrix product
 
 
 def bands_for(similarity: float = SIMILARITY, recall: float = RECALL, rows: int = ROWS) -> int:
@@ -74,20 +75,62 @@ def signatures(texts: pa.Array, rows: int, bands: int) -> tuple[pa.Array, pa.Arr
         pa.array([], pa.binary()), pa.array([], pa.list_(pa.int64())))
 
 
-@F.arrow_udf(DoubleType())
-def jaccard(left: pa.Array, right: pa.Array) -> pa.Array:
-    """Exact similarity of the two texts' shingle sets."""
-    def sets(texts):
-        for (part,) in w.slices(texts):
+def shared_shingles(sets: list[np.ndarray]) -> np.ndarray:
+    """How many shingles each two of the sets have in common."""
+    row = np.repeat(np.arange(len(sets)), [len(x) for x in sets])
+    _, place, count = np.unique(np.concatenate(sets), return_inverse=True, return_counts=True)
+    common = count[place] > 1
+    column, row = (np.cumsum(count > 1) - 1)[place[common]], row[common]
+    order = np.argsort(column, kind="stable")
+    column, row = column[order], row[order]
+    shared = np.zeros((len(sets), len(sets)))
+    for at in range(0, int(column.max(initial=-1)) + 1, _COLUMNS):
+        part = slice(*np.searchsorted(column, [at, at + _COLUMNS]))
+        held = np.zeros((len(sets), min(_COLUMNS, column[-1] + 1 - at)), np.float32)
+        held[row[part], column[part] - at] = 1
+        shared += held @ held.T
+    return shared
+
+
+def _linked(sets: list[np.ndarray], block: np.ndarray, copies: np.ndarray,
+            similarity: float) -> tuple[np.ndarray, np.ndarray]:
+    """Documents that each text of one block, or of two, is linked to, and the first text it is joined with.
+
+    Of two blocks only texts from different ones are compared.
+    """
+    size = np.array([len(x) for x in sets])
+    shared = shared_shingles(sets)
+    alike = shared / (size[:, None] + size - shared) >= similarity
+    alike &= block[:, None] != block if (block != block[0]).any() else ~np.eye(len(sets), dtype=bool)
+    root, before = np.arange(len(sets)), None
+    while before is None or (root != before).any():
+        before, root = root, np.minimum(root, np.where(alike, root, len(sets)).min(1))
+    return alike @ copies, root
+
+
+def _compared(batches: Iterator[pa.RecordBatch], similarity: float) -> Iterator[pa.RecordBatch]:
+    """Links within each run of rows (``low``, ``high``, ``block``, ``copies``, ``key``, ``text``) of the same two blocks."""
+    def links(keys: list, sets: list, numbers: np.ndarray, runs: np.ndarray) -> pa.RecordBatch:
+        out = []
+        for a, b in zip(runs[:-1], runs[1:]):
+            if b - a > 1:
+                n, root = _linked(sets[a:b], numbers[a:b, 2], numbers[a:b, 3], similarity)
+                out += [(keys[a + i], keys[a + root[i]], n[i]) for i in np.flatnonzero(n)]
+        return pa.RecordBatch.from_arrays([pa.array([r[k] for r in out], t) for k, t in enumerate(
+            (pa.binary(), pa.binary(), pa.int64()))], ["a", "b", "links"])
+
+    keys, sets, numbers = [], [], np.zeros((0, 4), np.int64)
+    for batch in batches:
+        for (part,) in w.slices(batch.column(5)):
             hashes, first = shingles(w.split_words(part, w.ALPHANUMERIC, fold_case=True))
-            for a, b in zip(first[:-1], first[1:]):
-                yield np.unique(hashes[a:b])
-
-    out = []
-    for a, b in zip(sets(left), sets(right)):
-        both = len(np.intersect1d(a, b, assume_unique=True))
-        out.append(both / max(1, len(a) + len(b) - both))
-    return pa.array(out, pa.float64())
+            sets += [np.unique(hashes[a:b]) for a, b in zip(first[:-1], first[1:])]
+        keys += batch.column(4).to_pylist()
+        numbers = np.concatenate([numbers, np.stack([batch.column(k).to_numpy() for k in range(4)], 1)])
+        new = (numbers[1:, :2] != numbers[:-1, :2]).any(1)
+        runs = np.concatenate([[0], np.flatnonzero(new) + 1])
+        yield links(keys, sets, numbers, runs)
+        keys, sets, numbers = keys[runs[-1]:], sets[runs[-1]:], numbers[runs[-1]:]  # may go on in the next batch
+    yield links(keys, sets, numbers, np.array([0, len(keys)]))
 
 
 def near_duplicate_classes(docs: DataFrame, doc_id: str = "doc_id", text: str = "text",
@@ -96,10 +139,8 @@ def near_duplicate_classes(docs: DataFrame, doc_id: str = "doc_id", text: str =
 
     ``class_id`` is the smallest id of the documents joined by chains of
     links.  ``n_links`` counts the other documents with the same words and
-    those of each other text that was compared with this one and found
-    similar.  In a large group texts are compared with the group's leaders,
-    not all with each other, so members have few links and leaders many; no
-    two similar texts end up in different classes.
+    those of every similar text; a pair at exactly ``similarity`` is found with
+    probability ``recall``, more similar ones with a higher one.
 
     A text without words (null included) is like no other: its class is its
     own id.  Rows that repeat an id count as documents of their own.  Null ids
@@ -124,16 +165,10 @@ def near_duplicate_classes(docs: DataFrame, doc_id: str = "doc_id", text: str =
     member = texts.select("key", F.explode("bands").alias("band"))
     shared = member.groupBy("band").count().filter("count > 1")
     member = member.join(shared, "band").checkpoint()
-    # The text that meets most others is the likeliest original of a group, which its copies resemble
-    # more than each other.
-    met = member.groupBy("key").agg(F.sum("count").alias("met"))
-    leaders = member.join(met, "key").groupBy("band").agg(F.max(F.struct("met", "key")).alias("most"))
-    member = (member.join(leaders.select("band", F.col("most.key").alias("leader")), "band")
-              .filter("key != leader").select("band", "key", "leader").checkpoint())
+    blocks = _blocks(member).checkpoint()
 
     # Whole texts of all candidates, one row for each distinct text.
-    wanted = member.select("key").union(member.select(F.col("leader").alias("key"))).distinct()
-    wanted = wanted.join(texts.select("key", "first_id"), "key")
+    wanted = blocks.select("key").distinct().join(texts.select("key", "first_id", "copies"), "key")
 
     def with_key(batches):
         for batch in batches:
@@ -142,68 +177,37 @@ def near_duplicate_classes(docs: DataFrame, doc_id: str = "doc_id", text: str =
 
     keyed = docs.mapInArrow(with_key, f"doc_id {id_type}, text string, key binary").filter("key IS NOT NULL")
     candidates = (keyed.join(wanted, "key").filter(F.col("doc_id").eqNullSafe(F.col("first_id")))
-                  .select("key", "text").dropDuplicates(["key"]).checkpoint())  # rows may repeat
-
-    def compared(pairs: DataFrame) -> DataFrame:
-        """``a``, ``b`` and their similarity ``s`` on the full shingle sets."""
-        left, right = (candidates.select(F.col("key").alias(k), F.col("text").alias(f"text_{k}")) for k in "ab")
-        return (pairs.join(left, "a").join(right, "b").select("a", "b", jaccard("text_a", "text_b").alias("s"))
-                .dropDuplicates(["a", "b"]))
-
-    to_leader = compared(member.select(F.col("key").alias("a"), F.col("leader").alias("b")).distinct()).checkpoint()
-    links = to_leader.filter(F.col("s") >= similarity).select("a", "b")
-    classes = connected_components(links).checkpoint()
-
-    placed = (member.join(to_leader.select(F.col("a").alias("key"), F.col("b").alias("leader"), "s"), ["key", "leader"])
-              .join(classes, F.col("key") == F.col("node"), "left")
-              .select("band", "key", "s", F.coalesce("component", "key").alias("component")).checkpoint())
-    apart = placed.filter(F.col("s") < similarity)
-    in_question = placed.join(apart.select("band").distinct(), "band", "left_semi")
-    counts = _own_shingles(candidates.join(in_question.select("key").distinct(), "key", "left_semi"))
-    all_bands = in_question.groupBy("key").agg(F.collect_set("band").alias("bands"))
-    in_question = in_question.join(counts.join(all_bands, "key"), "key")
-
-    # Texts of one class need no link of their own.  A text at distance d from the leader can only be
-    # similar to texts whose distance is within 1 - similarity of d.  And what two texts share is at
-    # most what either has in common with any other text.
-    x, y = in_question.filter(F.col("s") < similarity).alias("x"), in_question.alias("y")
-    common = F.least(F.col("x.n") - F.col("x.own"), F.col("y.n") - F.col("y.own"))
-    missed = x.join(y, (F.col("x.band") == F.col("y.band")) & (F.col("x.component") != F.col("y.component"))
-                    & (F.abs(F.col("x.s") - F.col("y.s")) <= 1 - similarity + 1e-9)
-                    & (common * (1 + similarity) >= (F.col("x.n") + F.col("y.n")) * similarity - 1e-6)
-                    & ((F.col("x.key") < F.col("y.key")) | (F.col("y.s") >= similarity))
-                    & (F.array_min(F.array_intersect("x.bands", "y.bands")) == F.col("x.band")))  # each pair once
-    missed = missed.select(F.col("x.key").alias("a"), F.col("y.key").alias("b")).distinct().checkpoint()
-    if not missed.isEmpty():
-        links = links.union(compared(missed).filter(F.col("s") >= similarity).select("a", "b")).checkpoint()
-        classes = connected_components(links)
-    return _report(signed, texts.drop("bands"), links, classes)
-
-
-def _own_shingles(texts: DataFrame) -> DataFrame:
-    """Size ``n`` of each text's shingle set, and how many of them no other of the ``texts`` has (``own``)."""
-    def sets(batches):
-        for batch in batches:
-            for part, keys in w.slices(batch.column(1), batch.column(0)):
-                hashes, first = shingles(w.split_words(part, w.ALPHANUMERIC, fold_case=True))
-                row = np.repeat(np.arange(len(part)), np.diff(first))
-                again = w.repeats(w.mix(hashes + row.astype(np.uint64)))[1]
-                yield pa.RecordBatch.from_pydict({"key": keys.take(pa.array(row[~again])),
-                                                  "shingle": hashes[~again].view(np.int64)})
+                  .select("key", "copies", "text").dropDuplicates(["key"]))  # rows may repeat
+
+    links = (blocks.join(candidates, "key").select("low", "high", "block", "copies", "key", "text")
+             .repartition("low", "high").sortWithinPartitions("low", "high")
+             .mapInArrow(lambda batches: _compared(batches, similarity), "a binary, b binary, links long").checkpoint())
+    return _report(signed, texts.drop("bands"), links, connected_components(links))
 
-    rows = texts.select("key", "text").mapInArrow(sets, "key binary, shingle long")
-    own = (rows.groupBy("shingle").agg(F.min("key").alias("key"), F.count("*").alias("texts")).filter("texts = 1")
-           .groupBy("key").agg(F.count("*").alias("own")))
-    return (rows.groupBy("key").agg(F.count("*").alias("n")).join(own, "key", "left")
-            .select("key", "n", F.coalesce("own", F.lit(0)).alias("own")))
+
+def _blocks(member: DataFrame) -> DataFrame:
+    """The pairs of blocks (``low``, ``high``) in which each ``key`` is compared, and its own ``block``.
+
+    A text belongs to the largest of its bands, which is split into blocks of
+    about ``BLOCK`` texts by hash.  It meets its own block and every other one
+    that has a text in one of its bands.
+    """
+    homes = member.groupBy("key").agg(F.max(F.struct("count", "band")).alias("most")).select("key", "most.band")
+    sizes = homes.groupBy("band").agg(F.ceil(F.count("*") / BLOCK).alias("parts"))
+    own = homes.join(sizes, "band").select("key", F.xxhash64("band", F.pmod(F.xxhash64("key"), "parts")).alias("block"))
+    member = member.join(own, "key").select("band", "key", "block")
+    present = member.groupBy("band").agg(F.collect_set("block").alias("others"))
+    met = (member.join(present, "band").groupBy("key", "block")
+           .agg(F.array_distinct(F.flatten(F.collect_list("others"))).alias("others")))
+    return (met.select("key", "block", F.explode("others").alias("other"))
+            .select("key", "block", F.least("block", "other").alias("low"), F.greatest("block", "other").alias("high")))
 
 
 def _report(signed: DataFrame, texts: DataFrame, links: DataFrame, classes: DataFrame) -> DataFrame:
     named = (classes.join(texts, F.col("node") == F.col("key")).groupBy("component")
              .agg(F.min(F.struct(F.col("first_id").isNull(), "first_id", "key")).alias("lead"))
              .select("component", F.col("lead.first_id").alias("class_id"), F.col("lead.key").alias("lead_key")))
-    both_ways = links.union(links.select("b", "a")).distinct()
-    linked = both_ways.join(texts, F.col("b") == F.col("key")).groupBy("a").agg(F.sum("copies").alias("links"))
+    linked = links.groupBy("a").agg(F.sum("links").alias("links"))
     alone = F.col("component").isNull()
     known = (texts.join(classes.join(named, "component"), F.col("key") == F.col("node"), "left")
              .join(linked, F.col("key") == F.col("a"), "left")

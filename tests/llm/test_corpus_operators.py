@@ -97,6 +97,15 @@ def test_large_group_of_copies_of_one_text_is_one_class(spark):
     assert [r.class_id for r in classes.select("class_id").distinct().collect()] == [0]
 
 
+def test_every_similar_text_counts_as_a_link(spark, monkeypatch):
+    monkeypatch.setattr(near_duplicates, "BLOCK", 7)
+    rng = random.Random(4)
+    base = [f"w{rng.randrange(10 ** 6)}" for _ in range(100)]
+    rows = [(i, " ".join([*base[:-1], f"x{i}"])) for i in range(40)] + [(40, " ".join([*base[:-1], "x0"]))]
+    classes = near_duplicates.near_duplicate_classes(spark.createDataFrame(rows, "doc_id long, text string"))
+    assert {(r.class_id, r.n_links) for r in classes.collect()} == {(0, 40)}
+
+
 def test_repeated_row_keeps_its_partner(spark):
     rng = random.Random(0)
     base = [f"w{rng.randrange(10 ** 6)}" for _ in range(100)]
