@@ -1,10 +1,10 @@
 """Secrets: passwords, keys and tokens in texts.
 
 Assignments, access keys and long hexadecimal runs are found by pattern.  Other
-long tokens are read by two character Markov models, one of random strings and
-one of ordinary identifiers; a token is a secret when the first explains it
-much better.  Both are trained on all documents: what the patterns find labels
-the random strings, the remaining long identifiers are the ordinary ones.
+long tokens are compared with two models of neighbouring characters.  In random
+strings all letters and digits are equally likely; what is ordinary is learned
+from the long tokens of all documents, paths and identifiers included.  A token
+is a secret when the first model explains it much better.
 """
 
 from __future__ import annotations
@@ -23,10 +23,12 @@ PATTERNS = [
     ("hex", r"[0-9a-f]{24,}+", 0, 24),
 ]
 TOKEN = r"(?:\G|(?<![A-Za-z0-9+/_=-]))[A-Za-z0-9+/_=-]{20,}+"
-IDENTIFIER = r"(?:\G|(?<![A-Za-z0-9_]))[A-Za-z0-9_]{12,}+"
+SAMPLE = r"(?:\G|(?<![A-Za-z0-9+/_=-]))[A-Za-z0-9+/_=-]{12,}+"
 MIN_RATIO = 0.3   # mean log-likelihood ratio per character from which a token is a secret
-PRIOR = 50.0      # weight of the uniform distribution in each model
+PRIOR = 50.0      # samples that the uniform distribution counts as
+UNSEEN = 0.3      # its share in the model of ordinary tokens, however many samples there are
 _FIRST, _SYMBOLS = 33, 94  # printable ASCII without the blank
+_ALPHANUMERIC = np.array([chr(_FIRST + i).isalnum() for i in range(_SYMBOLS)])
 
 
 def _pairs(token: Column) -> Column:
@@ -37,21 +39,25 @@ def _pairs(token: Column) -> Column:
 
 
 def train(samples: DataFrame, token: str = "token", random: str = "random") -> np.ndarray:
-    """Log-likelihood ratio of each pair of characters, random strings against ordinary identifiers.
+    """Log-likelihood ratio of each pair of characters, random strings against ordinary tokens.
 
-    ``samples`` has a token and a flag per row.  Tokens may hold printable
-    ASCII only; others and nulls are left out.  Without samples of a kind its
-    model is uniform.
+    ``samples`` has a token and a flag per row; the ordinary model learns from
+    those that are not random.  Tokens may hold printable ASCII only; others
+    and nulls are left out.  Pairs with a character other than a letter or
+    digit tell nothing, and no pair's ratio grows with the number of samples
+    that lack it.
     """
-    tokens = samples.select(F.col(token).alias("token"), F.col(random).alias("random")).filter(
-        F.col("token").rlike(r"^[\x21-\x7E]{2,}$") & F.col("random").isNotNull())
-    counts = np.zeros((2, _SYMBOLS ** 2))
-    for r in (tokens.select("random", F.explode(_pairs(F.col("token"))).alias("pair")).groupBy("random", "pair")
-              .count().toLocalIterator()):  # at most one number per flag and pair
-        counts[int(r["random"]), r["pair"]] = r["count"]
-    counts = counts.reshape(2, _SYMBOLS, _SYMBOLS)
-    chance = (counts + PRIOR / _SYMBOLS) / (counts.sum(2, keepdims=True) + PRIOR)
-    return np.log(chance[1] / chance[0]).ravel()
+    tokens = samples.filter(~F.col(random)).select(F.col(token).alias("token")).filter(
+        F.col("token").rlike(r"^[\x21-\x7E]{2,}$"))
+    counts = np.zeros(_SYMBOLS ** 2)
+    for r in (tokens.select(F.explode(_pairs(F.col("token"))).alias("pair")).groupBy("pair")
+              .count().toLocalIterator()):  # at most one number per pair
+        counts[r["pair"]] = r["count"]
+    counts = counts.reshape(_SYMBOLS, _SYMBOLS)
+    uniform = 1 / _ALPHANUMERIC.sum()
+    learned = (counts + PRIOR / _SYMBOLS) / (counts.sum(1, keepdims=True) + PRIOR)
+    ratio = np.log(uniform / ((1 - UNSEEN) * learned + UNSEEN * uniform))
+    return np.where(_ALPHANUMERIC[:, None] & _ALPHANUMERIC, ratio, 0.0).ravel()
 
 
 def log_ratio(token: Column, model: np.ndarray) -> Column:
@@ -69,14 +75,13 @@ def by_pattern(text: Column) -> Column:
     return sp.gathered(*[long_enough(rank, *p) for rank, p in enumerate(PATTERNS)])
 
 
-def labelled_tokens(docs: DataFrame, text: str = "text") -> DataFrame:
-    """Training samples from all documents: secrets found by pattern, and other long identifiers."""
-    docs = docs.select(F.col(text).cast("string").alias("text"))
-    found = docs.select(F.explode(by_pattern(F.col("text"))).alias("s")).select(
-        F.col("s.value").alias("token"), F.lit(True).alias("random"))
-    names = docs.select(F.explode(F.regexp_extract_all("text", F.lit(IDENTIFIER), F.lit(0))).alias("token"))
-    return found.union(names.filter(~F.col("token").rlike("AKIA[A-Z0-9]{16}|[0-9a-f]{24}"))
-                       .select("token", F.lit(False)))
+def ordinary_tokens(docs: DataFrame, text: str = "text") -> DataFrame:
+    """Training samples from all documents: the long tokens that are left without what the patterns find."""
+    rest = F.col(text).cast("string")
+    for _, pattern, *_ in PATTERNS:
+        rest = F.regexp_replace(rest, pattern, " ")
+    return docs.select(F.explode(F.regexp_extract_all(rest, F.lit(SAMPLE), F.lit(0))).alias("token"),
+                       F.lit(False).alias("random"))
 
 
 def secrets(text: Column, model: np.ndarray) -> Column:
@@ -96,7 +101,7 @@ def secrets(text: Column, model: np.ndarray) -> Column:
 
 def without_secrets(docs: DataFrame, text: str = "text", mask: str = "[REMOVED]") -> DataFrame:
     """The rows of ``docs`` with every secret in their texts replaced by ``mask``."""
-    found = secrets(F.col(text).cast("string"), train(labelled_tokens(docs, text)))
+    found = secrets(F.col(text).cast("string"), train(ordinary_tokens(docs, text)))
     # The secret of an assignment ends its span; the name before it stays.
     values = F.transform(found, lambda s: F.struct((s["end"] - F.length(s["value"])).alias("start"), s["end"].alias("end")))
     return docs.withColumn(text, sp.masked(F.col(text).cast("string"), values, mask))
@@ -105,7 +110,7 @@ def without_secrets(docs: DataFrame, text: str = "text", mask: str = "[REMOVED]"
 def secret_spans(spark: SparkSession, data_dir: str) -> DataFrame:
     """Counts and places of the secrets in every document."""
     docs = spark.read.parquet(table_path(data_dir, "documents")).select("doc_id", "text")
-    found = docs.select("doc_id", secrets(F.col("text"), train(labelled_tokens(docs))).alias("found"))
+    found = docs.select("doc_id", secrets(F.col("text"), train(ordinary_tokens(docs))).alias("found"))
     base = F.filter("found", lambda s: s["rank"] < len(PATTERNS))
     return found.select(
         "doc_id", *[sp.count(F.col("found"), k).alias(f"n_{k}") for k, *_ in PATTERNS],
