@@ -117,11 +117,14 @@ def _refined(sized: DataFrame, state: DataFrame, bits: int) -> DataFrame:
                  .groupBy("of", bucket.alias("bucket")).agg(F.sum("size").alias("words")))
     upto = Window.partitionBy("of").orderBy("bucket")  # at most 1024 rows a source
     filled = histogram.withColumn("total", F.sum("words").over(upto)).withColumnRenamed("of", "in")
-    joined = state.join(filled, F.col("of").eqNullSafe(F.col("in")) & (F.col("total") <= F.col("left")), "left")
+    joined = state.join(filled, F.col("of").eqNullSafe(F.col("in")), "left")
+    fits = F.col("total") <= F.col("left")
+    # Buckets without documents have no row: the budget ends in the first one there is that does not fit.
     return (joined.groupBy("of", "source_size", "target", "whole", "left", "prefix")
-            .agg(F.max("bucket").alias("bucket"), F.max("total").alias("total"))
+            .agg(F.min(F.when(~fits, F.col("bucket"))).alias("split"), F.max("bucket").alias("last"),
+                 F.max(F.when(fits, F.col("total"))).alias("total"))
             .select("of", "source_size", "target", "whole", (F.col("left") - F.coalesce("total", F.lit(0))).alias("left"),
-                    F.coalesce(F.col("bucket") + 1, F.shiftleft("prefix", BUCKET_BITS)).alias("prefix")))
+                    F.coalesce("split", F.col("last") + 1, F.shiftleft("prefix", BUCKET_BITS)).alias("prefix")))
 
 
 def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
