@@ -4,15 +4,15 @@ Each document gives two histograms: its characters by class and its words by
 common word.  The reference of a language holds the median share of every bin
 over all its documents that pass the counting rules.  A document is rejected
 when the Jensen-Shannon distance of either histogram from the reference is too
-large; short documents, whose histograms are mostly noise, are only judged by
-the counting rules.
+large.  Short documents, whose histograms are mostly noise, and those of a
+language with few documents are only judged by the counting rules.
 """
 
 from __future__ import annotations
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from camtrail.llm import words as w
@@ -54,6 +54,7 @@ WINDOW = 5
 STEPS = 1000                # resolution of the shares whose medians are taken
 MIN_CHARS_JUDGED = 200      # histograms of shorter texts are not judged
 MIN_WORDS_JUDGED = 50
+MIN_DOCUMENTS = 20          # languages with fewer have no reference
 MAX_CHAR_DISTANCE = 0.2
 MAX_WORD_DISTANCE = 0.6
 
@@ -118,50 +119,65 @@ def _language(codes: pa.Array) -> np.ndarray:
     return np.array([known.get(x, len(LANGUAGES) - 1) for x in codes.to_pylist()], np.int64)
 
 
-def language_references(docs: DataFrame, text: str = "text", lang: str = "lang") -> np.ndarray:
-    """Typical histograms of each language: in every bin, the median share over its documents.
+def language_references(docs: DataFrame, text: str = "text", lang: str = "lang") -> dict[str, np.ndarray]:
+    """Typical histograms of each value of ``lang``: in every bin, the median share over its documents.
 
     Documents that fail the counting rules or are too short to judge are left
     out.  Medians, unlike means, stay put while less than half of the
-    documents are junk.  One row for each of ``LANGUAGES``: character classes,
-    then common words; a language without documents gets a row of zeros.
+    documents are junk.  Character classes come first, then common words.
+    Null and languages with less than ``MIN_DOCUMENTS`` have no reference.
     """
     bins = CHAR_BINS + WORD_BINS
 
     def levels(batches):
         """Documents by language, bin and share, the share in steps of 1 / ``STEPS``."""
-        total = np.zeros(len(LANGUAGES) * bins * (STEPS + 1), np.int64)
+        total = {}
+
+        def counted():
+            for code, n in total.items():
+                place = np.flatnonzero(n)
+                yield pa.RecordBatch.from_pydict({"lang": pa.array([code] * len(place), pa.string()),
+                                                  "bin": place // (STEPS + 1), "step": place % (STEPS + 1), "n": n[place]})
+            total.clear()
+
         for batch in batches:
             for texts, codes in w.slices(batch.column(0), batch.column(1)):
-                language = _language(codes)
-                chars, common, n_chars, n_words = histograms(texts, language)
+                chars, common, n_chars, n_words = histograms(texts, _language(codes))
                 judged = ~_failed(counts(texts)) & (n_chars >= MIN_CHARS_JUDGED) & (n_words >= MIN_WORDS_JUDGED)
-                share = np.rint(np.hstack([chars, common])[judged] * STEPS).astype(np.int64)
-                place = (language[judged][:, None] * bins + np.arange(bins)) * (STEPS + 1) + share
-                total += np.bincount(place.ravel(), minlength=len(total))
-        place = np.flatnonzero(total)
-        yield pa.RecordBatch.from_pydict({"place": place, "n": total[place]})
-
-    total = np.zeros(len(LANGUAGES) * bins * (STEPS + 1), np.int64)
-    for r in (docs.select(F.col(text).cast("string"), F.col(lang).cast("string"))
-              .mapInArrow(levels, "place long, n long").groupBy("place").agg(F.sum("n").alias("n"))
-              .toLocalIterator()):  # at most one number per language, bin and step
-        total[r["place"]] = r["n"]
-    below = np.cumsum(total.reshape(len(LANGUAGES), bins, STEPS + 1), axis=2)
-    median = (2 * below < below[:, :, -1:]).sum(2) * (below[:, :, -1] > 0) / STEPS
-    for part in (median[:, :CHAR_BINS], median[:, CHAR_BINS:]):
-        part /= np.maximum(part.sum(1), 1 / STEPS)[:, None]
-    return median
+                place = np.arange(bins) * (STEPS + 1) + np.rint(np.hstack([chars, common]) * STEPS).astype(np.int64)
+                names = np.array(codes.to_pylist(), object)
+                for code in set(names[judged]):
+                    if len(total) >= 50:  # bounds the memory
+                        yield from counted()
+                    n = np.bincount(place[judged & (names == code)].ravel(), minlength=bins * (STEPS + 1))
+                    total[code] = total.get(code, 0) + n
+        yield from counted()
+
+    shares = (docs.select(F.col(text).cast("string").alias("text"), F.col(lang).cast("string").alias("lang"))
+              .filter("lang IS NOT NULL").mapInArrow(levels, "lang string, bin long, step long, n long")
+              .groupBy("lang", "bin", "step").agg(F.sum("n").alias("n")))
+    one_bin = Window.partitionBy("lang", "bin")  # at most one row for each step
+    medians = (shares.withColumn("below", F.sum("n").over(one_bin.orderBy("step")))
+               .withColumn("documents", F.sum("n").over(one_bin))
+               .filter((F.col("documents") >= MIN_DOCUMENTS) & (2 * F.col("below") >= F.col("documents")))
+               .groupBy("lang", "bin").agg(F.min("step").alias("step")))
+    references = {}
+    for r in medians.toLocalIterator():  # one number per language and bin
+        references.setdefault(r["lang"], np.zeros(bins))[r["bin"]] = r["step"] / STEPS
+    for median in references.values():
+        for part in (median[:CHAR_BINS], median[CHAR_BINS:]):
+            part /= max(part.sum(), 1 / STEPS)
+    return references
 
 
 def verdict(docs: DataFrame, text: str = "text", lang: str = "lang") -> Column:
     """Column for ``docs``: the counts, ``base_failed``, both distances and ``kept``.
 
-    A null or empty text has no words and fails; a null or unknown language is
-    judged against all other documents of that kind.  Equal rows get equal
-    verdicts, and other columns play no part.
+    A null or empty text has no words and fails; without a language, or with a
+    rare one, only the counting rules judge.  Equal rows get equal verdicts, and
+    other columns play no part.
     """
-    references = language_references(docs, text, lang)
+    references, unknown = language_references(docs, text, lang), np.zeros(CHAR_BINS + WORD_BINS)
 
     @F.arrow_udf(f"struct<{COUNTS.replace(' long', ':long')},base_failed:boolean,char_distance:double,"
                  "word_distance:double,kept:boolean>")
@@ -174,7 +190,7 @@ def verdict(docs: DataFrame, text: str = "text", lang: str = "lang") -> Column:
         failed = _failed(counted)
         language = _language(part_codes)
         chars, common, n_chars, n_common = histograms(part, language)
-        reference = references[language]
+        reference = np.array([references.get(x, unknown) for x in part_codes.to_pylist()]).reshape(-1, len(unknown))
         known = reference.any(1)
         by_char = js_distance(chars, reference[:, :CHAR_BINS]) * (known & (n_chars >= MIN_CHARS_JUDGED))
         by_word = js_distance(common, reference[:, CHAR_BINS:]) * (known & (n_common >= MIN_WORDS_JUDGED))
