@@ -1,4 +1,4 @@
-"""Personal data: patterns propose spans, checksums confirm them, words before them adjust their score."""
+"""Personal data: patterns propose spans, checksums confirm them, words around them adjust their score."""
 
 from __future__ import annotations
 
@@ -48,13 +48,18 @@ class Kind(NamedTuple):
     pattern: str
     valid: Callable[[Column], Column]
     score: float   # without context
-    context: str   # words that raise the score when they stand before the span
+    context: str   # words that raise the score when they stand before or after the span
+    listed: str = ""  # pattern of a list of such spans, which share their context
 
 
 MIN_SCORE = 0.5
 CONTEXT_BONUS = 0.3
 _BYTE = "0*(?:25[0-5]|2[0-4][0-9]|1[0-9]{2}|[0-9]{1,2})"
 
+_SSN = r"(?<![0-9-])[0-9]{3}-[0-9]{2}-[0-9]{4}(?![0-9-])"
+# Numbers with no word between them but "and" or "or" are one list.
+_SSN_LIST = rf"{_SSN}(?:[^\p{{L}}0-9]++(?:(?:and|or|und|oder|et|ou|y|o)[^\p{{L}}0-9]++)?+{_SSN})*+"
+
 # Possessive repeats and the look-behind keep long runs of one character linear.
 KINDS = [
     Kind("email", r"(?:\G|(?<![A-Za-z0-9._%+-]))[A-Za-z0-9._%+-]++@[A-Za-z0-9-]++(?:\.[A-Za-z0-9-]++)++",
@@ -67,24 +72,34 @@ KINDS = [
          0.6, r"\btel|phone|mobile|call|fax|anruf|teléfono"),
     Kind("iban", rf"(?<![A-Za-z0-9])(?=[A-Z]{{2}}[0-9]{{2}})(?:{_IBAN})",
          mod97, 0.8, r"iban|account|konto|compte|cuenta"),
-    Kind("ssn", r"(?<![0-9-])[0-9]{3}-[0-9]{2}-[0-9]{4}(?![0-9-])", lambda v: ~v.rlike("^(?:000|666|9)|-00-|-0000$"),
-         0.3, r"\bssn\b|social security"),
+    Kind("ssn", _SSN, lambda v: ~v.rlike("^(?:000|666|9)|-00-|-0000$"),
+         0.3, r"\bssn\b|social security", _SSN_LIST),
 ]
 BASE_KINDS = ["email", "ip", "card", "phone"]
 
 
 def personal_data(text: Column) -> Column:
-    """Array of confirmed spans (``start``, ``rank``, ``end``, ``kind``, ``value``, ``before``) in each text.
+    """Array of confirmed spans (``start``, ``rank``, ``end``, ``kind``, ``value``, ``before``,
+    ``after``) in each text.
 
     E-mail and network addresses, payment cards (Luhn) and international phone
     numbers need no context; account numbers must pass mod 97, and US social
-    security numbers need a word that names them.  Spans of different kinds may
+    security numbers need a word that names them or the list they stand in.  Spans of different kinds may
     overlap.  A null or empty text has none.
     """
     def confirmed(rank: int, kind: Kind) -> Column:
-        score = F.lit(kind.score)
-        return F.filter(sp.spans(text, kind.name, rank, kind.pattern), lambda s: kind.valid(s["value"]) & (
-            score + F.when(F.lower(s.before).rlike(kind.context), CONTEXT_BONUS).otherwise(0.0) >= MIN_SCORE))
+        def named(s: Column) -> Column:
+            around = F.lower(F.concat(s.before, F.lit(" "), s.after))
+            return F.lit(kind.score) + F.when(around.rlike(kind.context), CONTEXT_BONUS).otherwise(0.0) >= MIN_SCORE
+
+        if not kind.listed:
+            return F.filter(sp.spans(text, kind.name, rank, kind.pattern), lambda s: kind.valid(s["value"]) & named(s))
+        lists = F.filter(sp.spans(text, kind.name, rank, kind.listed), named)
+        return F.flatten(F.transform(lists, lambda a: F.transform(
+            F.filter(sp.spans(a["value"], kind.name, rank, kind.pattern), lambda s: kind.valid(s["value"])),
+            lambda s: F.struct((a.start + s.start).alias("start"), s["rank"].alias("rank"), (a.start + s.end).alias("end"),
+                               s.kind.alias("kind"), s["value"].alias("value"), a.before.alias("before"),
+                               a.after.alias("after")))))
 
     return sp.gathered(*[confirmed(i, kind) for i, kind in enumerate(KINDS)])
 

@@ -7,10 +7,10 @@ from collections.abc import Callable
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-CONTEXT = 40  # characters kept before a match
+CONTEXT = 40  # characters kept before and after a match
 _BLOCK = 256
 
-SPAN = "struct<start:int,rank:int,end:int,kind:string,value:string,before:string>"
+SPAN = "struct<start:int,rank:int,end:int,kind:string,value:string,before:string,after:string>"
 
 
 def let(value: Column, body: Callable[[Column], Column]) -> Column:
@@ -41,8 +41,8 @@ def spans(text: Column, kind: str, rank: int, pattern: str, group: int = 0) -> C
     """All leftmost non-overlapping matches of ``pattern``, as an array of ``SPAN``.
 
     ``start`` and ``end`` count characters from 0, end exclusive; ``value`` is
-    the match or one of its groups, ``before`` the characters that precede it
-    (back to the match before).  The text between matches and the matches add
+    the match or one of its groups, ``before`` and ``after`` the characters around
+    it (as far as the next match).  The text between matches and the matches add
     up to the text, which gives their places.  Null for texts without a match.
     """
     found = F.struct(F.split(text, pattern, -1).alias("gaps"),
@@ -51,13 +51,15 @@ def spans(text: Column, kind: str, rank: int, pattern: str, group: int = 0) -> C
 
     def placed(f: Column) -> Column:
         parts = F.arrays_zip(F.slice(f.gaps, F.lit(1), F.size(f.matches)).alias("gap"), f.matches.alias("match"),
+                             F.slice(f.gaps, F.lit(2), F.size(f.matches)).alias("next"),
                              f["values"].alias("value"))
         ends = running_total(F.transform(parts, lambda p: F.length(p["gap"]) + F.length(p["match"])))
         return F.transform(
             F.arrays_zip(parts.alias("part"), ends.alias("end")),
             lambda z: F.struct((z.end - F.length(z.part["match"])).alias("start"), F.lit(rank).alias("rank"),
                                z.end.alias("end"), F.lit(kind).alias("kind"), z.part["value"].alias("value"),
-                               F.right(z.part["gap"], F.lit(CONTEXT)).alias("before")))
+                               F.right(z.part["gap"], F.lit(CONTEXT)).alias("before"),
+                               F.left(z.part["next"], F.lit(CONTEXT)).alias("after")))
 
     return F.when(text.rlike(pattern), let(found, placed))
 
