@@ -27,7 +27,8 @@ from camtrail.llm import words as w
 from camtrail.sources.tables import table_path
 
 BLANK = "▁"        # stands for a space inside pieces
-REMEMBERED = 200_000    # stretches whose ids a task keeps at hand
+NEVER = float("-inf")   # rank of parts that have no union
+REMEMBERED = 300_000    # new stretches after which those not met since the last time are forgotten
 REMEMBERED_LENGTH = 64  # longest of them
 
 
@@ -48,70 +49,89 @@ class Encoder(dict):
         self.scores = {piece: library.get_score(i) for piece, i in self.ids.items()}
         self.bytes = [library.piece_to_id(f"<0x{b:02X}>") for b in range(256)]
         self.begin, self.end = (self.packed([i]) for i in (library.bos_id(), library.eos_id()))
+        self.older = {}
         self.stay_apart = lru_cache(1 << 18)(self._stay_apart)
         # Read backwards, all pieces that begin at a place end there, and the longest is reported first.
         self.beginnings = ahocorasick.Automaton()
         for piece in self.ids:
-            self.beginnings.add_word(piece[::-1], len(piece))
+            self.beginnings.add_word(piece[::-1], 1 << len(piece))
         self.beginnings.make_automaton()
-        # No piece reaches across the ends of a stretch, so stretches are independent.
-        joining = {c for piece in self.ids if len(piece) > 1 for c in piece} - {BLANK}
-        letters = "".join(map(re.escape, sorted(joining)))
-        inner_blank = any(BLANK in piece.lstrip(BLANK) for piece in self.ids)
-        self.stretches = re.compile(rf"[{BLANK}{letters}]+|[^{BLANK}{letters}]" if inner_blank else
-                                    rf"{BLANK}*[{letters}]+|{BLANK}+|[^{BLANK}{letters}]")
+        self.stretches = re.compile(self._stretches())
 
     @staticmethod
     def packed(ids: list[int]) -> bytes:
         return np.array(ids, "<u4").tobytes()
 
+    def _stretches(self) -> str:
+        """Pattern of stretches that no piece reaches out of, so that each can be divided by itself."""
+        if any(BLANK in piece.lstrip(BLANK) for piece in self.ids):
+            return r"[\s\S]+"
+        inner = [piece.lstrip(BLANK) for piece in self.ids if len(piece) > 1]
+        joining = {c for piece in inner for c in piece}
+        letters = {c for c in joining if c.isalnum()}
+        # Letters and signs seldom share a piece; letters that do so are kept with all around them.
+        mixed = letters & {c for piece in inner for a, b in pairwise(piece) if (a in letters) != (b in letters) for c in (a, b)}
+
+        def one_of(characters: set[str]) -> str:
+            return "[" + "".join(map(re.escape, sorted(characters))) + "]" if characters else "(?!)"
+
+        apart = [rf"{BLANK}*+{one_of(c)}++(?!{one_of(mixed)})" for c in (letters - mixed, joining - letters)]
+        return "|".join([*apart, f"{BLANK}*{one_of(joining)}+", f"{BLANK}+", r"[\s\S]"])
+
     def __missing__(self, stretch: str) -> bytes:
-        ids = []
-        for piece in self.pieces(stretch):
-            ids += [self.ids[piece]] if piece in self.ids else [self.bytes[b] for b in piece.encode()]
-        found = self.packed(ids)
+        found = self.older.get(stretch)
+        if found is None:
+            ids = []
+            for piece in self.pieces(stretch):
+                ids += [self.ids[piece]] if piece in self.ids else [self.bytes[b] for b in piece.encode()]
+            found = self.packed(ids)
         if len(stretch) <= REMEMBERED_LENGTH:
             self[stretch] = found
         return found
 
     def _stay_apart(self, before: str, piece: str) -> bool:
         """Whether merging anew leaves exactly these two pieces (or the one, after an empty ``before``)."""
-        parts = list(before + piece)
-        while True:
-            ranked = [(self.scores[a + b], -i) for i, (a, b) in enumerate(pairwise(parts)) if a + b in self.scores]
-            if not ranked:
-                return parts == [p for p in (before, piece) if p]
-            at = -max(ranked)[1]
+        parts, rank = list(before + piece), self.scores.get
+        unions = [rank(a + b, NEVER) for a, b in pairwise(parts)]
+        while unions and (best := max(unions)) > NEVER:
+            at = unions.index(best)
             parts[at: at + 2] = [parts[at] + parts[at + 1]]
+            del unions[at]
+            if at:
+                unions[at - 1] = rank(parts[at - 1] + parts[at], NEVER)
+            if at < len(unions):
+                unions[at] = rank(parts[at] + parts[at + 1], NEVER)
+        return parts == ([before, piece] if before else [piece])
 
     def pieces(self, text: str) -> list[str]:
         """The pieces of a stretch; characters that the model lacks stand alone."""
-        lengths = [[] for _ in text]
+        lengths = [0b10] * len(text)  # bit n: a piece of n characters begins here; one character always may
         for end, length in self.beginnings.iter(text[::-1]):
-            lengths[-1 - end].append(length)
-        for at, c in enumerate(text):
-            if c not in self.ids:
-                lengths[at].append(1)
+            lengths[-1 - end] |= length
         failed = bytearray(len(text) + 1)
-        begins, tried = [0], [0]  # where each piece so far begins, and how many lengths were tried there
-        while begins[-1] < len(text):
-            at = begins[-1]
-            before = text[begins[-2]:at] if at else ""
-            for k in range(tried[-1], len(lengths[at])):
-                end = at + lengths[at][k]
-                if not failed[end] and self.stay_apart(before, text[at:end]):
-                    tried[-1] = k + 1
-                    begins.append(end)
-                    tried.append(0)
-                    break
-            else:
+        begins, untried, before, at = [], [], "", 0  # where each piece so far begins, and the lengths left to try there
+        left = lengths[0]
+        while at < len(text):
+            if not left:
                 failed[at] = 1
-                begins.pop()
-                tried.pop()
+                at, left = begins.pop(), untried.pop()
+                before = text[begins[-1]:at] if begins else ""
+                continue
+            longest = left.bit_length() - 1
+            left ^= 1 << longest
+            end = at + longest
+            piece = text[at:end]
+            if not failed[end] and self.stay_apart(before, piece):
+                begins.append(at)
+                untried.append(left)
+                before, at = piece, end
+                left = lengths[at] if at < len(text) else 0
+        begins.append(at)
         return [text[a:b] for a, b in pairwise(begins)]
 
     def encode(self, text: str | None) -> bytes:
         if len(self) > REMEMBERED:
+            self.older = dict(self)
             self.clear()
         stretches = self.stretches.findall(self.library.normalize(text or ""))
         return b"".join([self.begin, *map(self.__getitem__, stretches), self.end])
