@@ -176,6 +176,17 @@ def decoded(ids: Column, model: bytes) -> Column:
     return decode(ids)
 
 
+def encoded_with_text(text: Column, model: bytes) -> Column:
+    """``ids`` as from ``encoded`` and ``text``, what they decode to, from one pass over the texts."""
+    @F.arrow_udf("struct<ids:binary,text:string>")
+    def encode(texts: pa.Array) -> pa.Array:
+        one = encoder(model)
+        ids = [one.encode(t) for (part,) in w.slices(texts) for t in part.to_pylist()]
+        return w.struct({"ids": pa.array(ids, pa.binary()), "text": pa.array(map(one.decode, ids), pa.string())})
+
+    return encode(text.cast("string"))
+
+
 def token_digests(spark: SparkSession, data_dir: str, model_file: str | None = None) -> DataFrame:
     """Number and digest of the token ids of every document, and the digest of the text they decode to.
 
@@ -184,7 +195,6 @@ def token_digests(spark: SparkSession, data_dir: str, model_file: str | None = N
     """
     model = read_model(model_file or os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model"))
     docs = spark.read.parquet(table_path(data_dir, "documents"))
-    ids = docs.select("doc_id", encoded(F.col("text"), model).alias("ids"))
-    return ids.select("doc_id", (F.octet_length("ids") / 4).cast("long").alias("n_tokens"),
-                      F.sha2("ids", 256).alias("ids_sha256"),
-                      F.sha2(decoded(F.col("ids"), model), 256).alias("decoded_sha256"))
+    found = docs.select("doc_id", encoded_with_text(F.col("text"), model).alias("t")).select("doc_id", "t.*")
+    return found.select("doc_id", (F.octet_length("ids") / 4).cast("long").alias("n_tokens"),
+                        F.sha2("ids", 256).alias("ids_sha256"), F.sha2("text", 256).alias("decoded_sha256"))

@@ -130,4 +130,7 @@ def test_ids_and_texts_equal_the_library(spark, odd_texts):
         wanted = [library.bos_id(), *library.encode(r.text or ""), library.eos_id()]
         assert np.frombuffer(r.ids, "<u4").tolist() == wanted, r.text
         assert r.back == library.decode(wanted)
+    both = docs.select(tokens.encoded_with_text(F.col("text"), model).alias("t")).select("t.*").collect()
+    assert [library.decode(np.frombuffer(r.ids, "<u4").tolist()) for r in both] == [r.text for r in both]
+    assert [r.ids for r in both] == [r.ids for r in ids.collect()]
     assert ids.limit(0).count() == 0
