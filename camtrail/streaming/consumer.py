@@ -30,7 +30,7 @@ log = logging.getLogger(__name__)
 
 CSV_TS_FORMAT = "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX"
 # The same options write and read, so that blanks, empty texts, quotes and line breaks come back unchanged.
-CSV_OPTIONS = {"header": "false", "timestampFormat": CSV_TS_FORMAT, "nullValue": "\\N",
+CSV_OPTIONS = {"header": "false", "timestampFormat": CSV_TS_FORMAT, "nullValue": "\\N", "lineSep": "\n",
                "escape": '"', "multiLine": "true", "ignoreLeadingWhiteSpace": "false",
                "ignoreTrailingWhiteSpace": "false"}
 OUTPUT_COLUMNS = FLAT_COLUMNS + ["det_idx"]
@@ -38,6 +38,16 @@ ARRIVAL = ["kafka_ts", "kafka_partition", "kafka_offset"]
 TTL_SEC = 900
 
 
+def csv_rows(rows: DataFrame) -> DataFrame:
+    """``rows`` as written with ``CSV_OPTIONS``: a text that looks like the null marker gets another backslash."""
+    return rows.withColumns({c: F.regexp_replace(c, r"^(\\+N)$", r"\\$1") for c, kind in rows.dtypes if kind == "string"})
+
+
+def rows_of_csv(rows: DataFrame) -> DataFrame:
+    """The inverse of ``csv_rows``."""
+    return rows.withColumns({c: F.regexp_replace(c, r"^\\(\\+N)$", "$1") for c, kind in rows.dtypes if kind == "string"})
+
+
 def apply_trigger(writer, trigger: dict | None):
     """``{"processingTime": "5 seconds"}`` (the live default) or ``{"availableNow": True}``."""
     trigger = trigger or {"processingTime": "5 seconds"}
@@ -50,7 +60,9 @@ def run_folder(path: str, spark: SparkSession, batch_id: int) -> str:
     Batch numbers start again at 0 with a new checkpoint; the query id is kept in
     the checkpoint and tells the runs apart.
     """
-    run = spark.sparkContext.getLocalProperty("sql.streaming.queryId") or "none"
+    run = spark.sparkContext.getLocalProperty("sql.streaming.queryId")
+    if not run:
+        raise RuntimeError("no streaming query is running this micro-batch, so its output folder has no name")
     return f"{path}/run={run}/batch_id={batch_id}"
 
 
@@ -72,7 +84,7 @@ def start_ingest(spark: SparkSession, raw: DataFrame, csv_path: str, checkpoint:
         F.count(F.when(F.col("corrupt"), F.lit(1))).alias("corrupt"))
     flat = flatten_detections(decoded, date, period).select(*OUTPUT_COLUMNS)
     queries = []
-    csv = (flat.writeStream.format("csv").options(**CSV_OPTIONS).outputMode("append")
+    csv = (csv_rows(flat).writeStream.format("csv").options(**CSV_OPTIONS).outputMode("append")
            .option("checkpointLocation", f"{checkpoint}/csv").option("path", csv_path))
     queries.append(apply_trigger(csv, trigger).start())
     if console:
@@ -93,8 +105,8 @@ def read_detection_csv(spark: SparkSession, path: str, with_det_idx: bool = Fals
     if with_det_idx:
         from pyspark.sql import types as T
         schema = T.StructType(FLAT_DETECTION.fields + [T.StructField("det_idx", T.IntegerType())])
-    return (spark.read.schema(schema).options(**CSV_OPTIONS).option("recursiveFileLookup", "true")
-            .option("mode", "PERMISSIVE").csv(path))
+    return rows_of_csv(spark.read.schema(schema).options(**CSV_OPTIONS).option("recursiveFileLookup", "true")
+                       .option("mode", "PERMISSIVE").csv(path))
 
 
 def kv_rows(flat: DataFrame, include_camera: bool = False) -> DataFrame:
@@ -230,7 +242,7 @@ class ConsumerBatch:
                 out = flat.select(*OUTPUT_COLUMNS)
                 if self.console:
                     out.show(20, truncate=False)
-                (out.write.mode("overwrite").options(**CSV_OPTIONS)
+                (csv_rows(out).write.mode("overwrite").options(**CSV_OPTIONS)
                  .csv(run_folder(self.csv_path, batch.sparkSession, batch_id)))
                 if self.store is not None:
                     self.store.upsert(kv_rows(flat), batch_id)

@@ -8,14 +8,15 @@ from camtrail.schemas import FLAT_DETECTION
 from camtrail.streaming import consume, consumer
 from camtrail.streaming.sources import RAW_RECORD, folder_frames
 
-ODD_TEXTS = [" both ends ", "", None, 'a "quoted" part', "back\\slash", '\\"', "two\nlines", "a,b", '""', "é"]
+ODD_TEXTS = [" both ends ", "", None, 'a "quoted" part', "back\\slash", '\\"', "two\nlines", "a,b", '""', "é",
+             "a\rb", "\r", "\r\n", "end\r", "\\N", "\\\\N", "x\\N", "\\N\n", "null"]
 
 
 def test_csv_gives_back_every_text(spark, tmp_path):
     rows = [tuple(text if f.name == "camera" else str(i) if f.name == "class_name" else None for f in FLAT_DETECTION.fields)
             for i, text in enumerate(ODD_TEXTS)]
     flat = spark.createDataFrame(rows, FLAT_DETECTION)
-    flat.write.options(**consumer.CSV_OPTIONS).csv(str(tmp_path / "csv"))
+    consumer.csv_rows(flat).write.options(**consumer.CSV_OPTIONS).csv(str(tmp_path / "csv"))
     back = consumer.read_detection_csv(spark, str(tmp_path / "csv")).collect()
     assert {int(r.class_name): r.camera for r in back} == dict(enumerate(ODD_TEXTS))
 
