@@ -28,7 +28,8 @@ def _with_known_class(detections: DataFrame, classes: DataFrame) -> DataFrame:
             .withColumn("_known", F.col("_known").isNotNull()))
 
 
-def _check_exprs() -> dict:
+def row_checks() -> dict:
+    """Condition under which a row fails each check, by name."""
     any_null = F.lit(False)
     for c in BOX:
         any_null = any_null | F.col(c).isNull()
@@ -46,7 +47,7 @@ def _check_exprs() -> dict:
 
 def dq_checks(detections: DataFrame, classes: DataFrame) -> DataFrame:
     """One row per named check: failing rows, total rows, failure rate."""
-    checks = _check_exprs()
+    checks = row_checks()
     flagged = _with_known_class(detections, classes)
     distinct_rows = detections.distinct().select(F.count(F.lit(1))).scalar()
     distinct_tracks = (detections.select("camera", "timestamp", "frame_id", "track_id").distinct()
@@ -63,7 +64,7 @@ def dq_checks(detections: DataFrame, classes: DataFrame) -> DataFrame:
 
 def with_reasons(detections: DataFrame, classes: DataFrame) -> DataFrame:
     """Every lake row with ``reasons``: the sorted names of the row checks it fails."""
-    checks = _check_exprs()
+    checks = row_checks()
     flagged = _with_known_class(detections, classes)
     reasons = F.filter(F.array(*[F.when(checks[n], F.lit(n)) for n in ROW_CHECKS]), lambda r: r.isNotNull())
     return flagged.withColumn("reasons", reasons).drop("_known")

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from camtrail.operators import kinematics as kin
+from camtrail.operators import passes
 from camtrail.operators import summaries as sm
 from camtrail.sources import tables as t
 
@@ -127,6 +128,11 @@ def kalman_tracks(spark, data_dir, gap_sec: int = 10):
     return models.kalman_tracks(t.detections(spark, data_dir), gap_sec)
 
 
+def traffic_flow(spark, data_dir, line: float = 0.5):
+    """Road users per camera and hour, and how many crossed the middle of the view each way."""
+    return passes.traffic_flow(t.detections(spark, data_dir), t.cameras(spark, data_dir), line)
+
+
 def archive_detection_report(spark, data_dir, archive_path: str):
     """Write the report as Parquet partitioned by date (dynamic overwrite of the dates present)."""
     report = sm.detection_report(t.detections(spark, data_dir))
@@ -359,3 +365,22 @@ FROM h a JOIN h b ON a.camera = b.camera AND a.timestamp = b.timestamp AND a.fra
                  AND a.track_id < b.track_id
 WHERE a.x_min <= b.x_max AND b.x_min <= a.x_max AND a.y_min <= b.y_max AND b.y_min <= a.y_max
 """
+
+TRAFFIC_FLOW_SQL = """
+WITH r AS (SELECT *, CAST(x_min + x_max AS DOUBLE) / 2 AS x_centre FROM detections
+           WHERE timestamp IS NOT NULL AND frame_id IS NOT NULL AND x_min + x_max IS NOT NULL),
+l AS (SELECT *, LAG(timestamp) OVER w AS before, LAG(frame_id) OVER w AS frame_before FROM r
+      WINDOW w AS (PARTITION BY camera, track_id ORDER BY timestamp, frame_id, det_idx, ingested_at, x_centre)),
+p AS (SELECT *, SUM(CASE WHEN before IS NULL OR timestamp - before > INTERVAL 60 SECOND OR frame_id < frame_before
+                         THEN 1 ELSE 0 END)
+                OVER (PARTITION BY camera, track_id ORDER BY timestamp, frame_id, det_idx, ingested_at, x_centre
+                      ROWS UNBOUNDED PRECEDING) AS pass FROM l),
+e AS (SELECT camera, date_trunc('hour', MAX(timestamp)) AS hour,
+             arg_min(x_centre, (timestamp, frame_id, det_idx, ingested_at, x_centre)) AS first_x,
+             arg_max(x_centre, (timestamp, frame_id, det_idx, ingested_at, x_centre)) AS last_x
+      FROM p GROUP BY camera, track_id, pass),
+s AS (SELECT camera, trunc(frame_w * 640.0 / greatest(frame_w, frame_h)) * 0.5 AS x FROM cameras)
+SELECT e.camera, hour, COUNT(*) AS passes, COUNT(*) FILTER (first_x < x AND last_x >= x) AS to_right,
+       COUNT(*) FILTER (first_x >= x AND last_x < x) AS to_left
+FROM e JOIN s ON e.camera = s.camera GROUP BY e.camera, hour
+"""
