@@ -35,8 +35,10 @@ live AS (SELECT * FROM flat WHERE timestamp IS NOT NULL AND camera IS NOT NULL)
 """
 
 STREAM_KINEMATICS_SQL = _LIVE + """,
-k AS (SELECT *, COALESCE(x_centre - LAG(x_centre) OVER w, 0.0) AS x_delta,
-                COALESCE(y_centre - LAG(y_centre) OVER w, 0.0) AS y_delta
+k AS (SELECT *, CASE WHEN timestamp - LAG(timestamp) OVER w < INTERVAL 900 SECOND
+                     THEN COALESCE(x_centre - LAG(x_centre) OVER w, 0.0) ELSE 0.0 END AS x_delta,
+                CASE WHEN timestamp - LAG(timestamp) OVER w < INTERVAL 900 SECOND
+                     THEN COALESCE(y_centre - LAG(y_centre) OVER w, 0.0) ELSE 0.0 END AS y_delta
       FROM live
       WINDOW w AS (PARTITION BY camera, track_id ORDER BY timestamp, frame_id, det_idx, kafka_partition,
                                                             kafka_offset))
@@ -45,6 +47,27 @@ SELECT camera, track_id, timestamp, frame_id, det_idx, kafka_partition, kafka_of
 FROM k
 """
 
+STREAM_HALT_ALERTS_SQL = _LIVE + """,
+sizes AS (SELECT camera, trunc(frame_w * 640.0 / greatest(frame_w, frame_h)) AS w,
+                 trunc(frame_h * 640.0 / greatest(frame_w, frame_h)) AS h FROM cameras),
+inside AS (SELECT l.* FROM live l JOIN sizes s ON l.camera = s.camera
+           WHERE frame_id IS NOT NULL AND x_min > 0 AND y_min > 0 AND x_max < w AND y_max < h
+           QUALIFY ROW_NUMBER() OVER (PARTITION BY l.camera, track_id, timestamp, frame_id
+                                      ORDER BY kafka_ts, kafka_partition, kafka_offset, det_idx) = 1),
+starts AS (SELECT *, CASE WHEN timestamp - LAG(timestamp) OVER w <= INTERVAL 60 SECOND AND frame_id >= LAG(frame_id) OVER w
+                          THEN 0 ELSE 1 END AS start
+           FROM inside WINDOW w AS (PARTITION BY camera, track_id ORDER BY timestamp, frame_id)),
+passes AS (SELECT *, SUM(start) OVER (PARTITION BY camera, track_id ORDER BY timestamp, frame_id ROWS UNBOUNDED PRECEDING) AS pass
+           FROM starts),
+speeds AS (SELECT *, sqrt(power(x_centre - LAG(x_centre, 7) OVER w, 2) + power(y_centre - LAG(y_centre, 7) OVER w, 2)) / 7 AS speed
+           FROM passes WINDOW w AS (PARTITION BY camera, track_id, pass ORDER BY timestamp, frame_id)),
+halts AS (SELECT *, MAX(speed) OVER (w ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) AS top_speed
+          FROM speeds WINDOW w AS (PARTITION BY camera, track_id, pass ORDER BY timestamp, frame_id)
+          QUALIFY speed <= 0.5 AND LAG(speed) OVER w > 0.5)
+SELECT camera, track_id, timestamp, frame_id, class_name, x_centre, y_centre, top_speed FROM halts
+QUALIFY ROW_NUMBER() OVER (PARTITION BY camera, track_id, pass ORDER BY timestamp, frame_id) = 1
+"""
+
 STREAM_CLASS_COUNTS_SQL = _LIVE + """
 SELECT camera, make_timestamp(CAST(floor(epoch_us(timestamp) / 10000000) AS BIGINT) * 10000000) AS window_start,
        class_name, COUNT(*) AS detections, COUNT(DISTINCT track_id) AS tracks
