@@ -128,6 +128,13 @@ def kalman_tracks(spark, data_dir, gap_sec: int = 10):
     return models.kalman_tracks(t.detections(spark, data_dir), gap_sec)
 
 
+def object_tracking(spark, data_dir):
+    """Boxes joined into objects by predicted position and best assignment, beside the tracker's own ids."""
+    from camtrail.operators import tracking
+
+    return tracking.object_tracking(t.detections(spark, data_dir))
+
+
 def traffic_flow(spark, data_dir, line: float = 0.5):
     """Road users per camera and hour, and how many crossed the middle of the view each way."""
     return passes.traffic_flow(t.detections(spark, data_dir), t.cameras(spark, data_dir), line)
