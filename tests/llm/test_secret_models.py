@@ -27,3 +27,23 @@ def test_paths_are_no_secrets_at_any_corpus_size(spark, size):
     tokens = spark.createDataFrame([(t,) for t in PATHS + keys], "token string")
     found = {r.token for r in tokens.filter(secrets.log_ratio(F.col("token"), model) >= secrets.MIN_RATIO).collect()}
     assert not found & set(PATHS) and len(found) >= 47
+
+
+NAMES = [*PATHS, "README_FIRST_VERSION_2", "MAX_CONTENT_LENGTH_1024", "getUserAccountById2Async", "NODE_ENV_PRODUCTION_V3",
+         "550e8400-e29b-41d4-a716-446655440000", "assets/images/IMG_20210304_123456"]
+
+
+def test_keys_of_every_alphabet_are_caught_and_names_left_alone(spark):
+    rng = random.Random(9)
+    words = ("the world europe release notes count index value user table reader station information national water history"
+             " general interest available content length version production environment account image asset async first").split()
+    texts = [(f"{'_'.join(rng.choices(words, k=3))} {'/'.join(rng.choices(words, k=4))} {''.join(rng.choices(words, k=3)).title()}",)
+             for _ in range(1500)]
+    model = secrets.trained_on(spark.createDataFrame(texts, "text string"))
+    lower, upper = SYMBOLS[:26] + SYMBOLS[52:], SYMBOLS[26:]
+    rows = [(kind, "".join(rng.choices(letters, k=n))) for kind, letters in (("both", SYMBOLS), ("lower", lower), ("upper", upper))
+            for n in (20, 32, 40) for _ in range(100)] + [("name", name) for name in NAMES]  # made-up credentials
+    tokens = spark.createDataFrame(rows, "kind string, token string")
+    share = {r.kind: r.share for r in tokens.groupBy("kind").agg(
+        F.avg((secrets.log_ratio(F.col("token"), model) >= secrets.MIN_RATIO).cast("int")).alias("share")).collect()}
+    assert share.pop("name") == 0 and min(share.values()) >= 0.9, share
