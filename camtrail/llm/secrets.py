@@ -28,6 +28,7 @@ SAMPLE = r"(?:\G|(?<![A-Za-z0-9+/_=-]))[A-Za-z0-9+/_=-]{12,}+"
 MIN_RATIO = 0.3   # mean log-likelihood ratio per character from which a token is a secret
 PRIOR = 50.0      # samples that the uniform distribution counts as
 UNSEEN = 0.3      # share of the random model in that of ordinary tokens, however many samples there are
+ALONE = 1000.0    # samples that a character's own frequency counts as in random keys, whatever comes before it
 KEYS = 2000       # random keys of each kind to train on
 _FIRST, _SYMBOLS = 33, 94  # printable ASCII without the blank
 _ALPHANUMERIC = np.array([chr(_FIRST + i).isalnum() for i in range(_SYMBOLS)])
@@ -72,7 +73,8 @@ def train(samples: DataFrame, token: str = "token", random: str = "random") -> n
         counts[int(r["random"]), r["pair"]] = r["count"]
     ordinary, drawn = counts.reshape(2, 2, _SYMBOLS, _SYMBOLS)
     every = np.where(_ALPHANUMERIC, 1 / _ALPHANUMERIC.sum(), 0)
-    keys = (drawn + PRIOR * every) / (drawn.sum(2, keepdims=True) + PRIOR)
+    alone = (drawn.sum(1, keepdims=True) + PRIOR * every) / (drawn.sum((1, 2), keepdims=True) + PRIOR)
+    keys = (drawn + ALONE * alone) / (drawn.sum(2, keepdims=True) + ALONE)
     learned = (ordinary + PRIOR / _SYMBOLS) / (ordinary.sum(2, keepdims=True) + PRIOR)
     telling = _ALPHANUMERIC[:, None] & _ALPHANUMERIC
     keys = np.where(telling, keys, 1.0)

@@ -37,7 +37,7 @@ def test_keys_of_every_alphabet_are_caught_and_names_left_alone(spark):
     rng = random.Random(9)
     words = ("the world europe release notes count index value user table reader station information national water history"
              " general interest available content length version production environment account image asset async first").split()
-    texts = [(f"{'_'.join(rng.choices(words, k=3))} {'/'.join(rng.choices(words, k=4))} {''.join(rng.choices(words, k=3)).title()}",)
+    texts = [(f"{rng.randrange(10 ** 15, 10 ** 16)} {'_'.join(rng.choices(words, k=3))} {'/'.join(rng.choices(words, k=4))} {''.join(rng.choices(words, k=3)).title()}",)
              for _ in range(1500)]
     model = secrets.trained_on(spark.createDataFrame(texts, "text string"))
     lower, upper = SYMBOLS[:26] + SYMBOLS[52:], SYMBOLS[26:]
