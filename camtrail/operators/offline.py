@@ -5,6 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from camtrail.functions.sequence import Order, int_bucket, sequence
+
 
 def _centre(low: str, high: str) -> F.Column:
     """Centre in double precision, also of float columns."""
@@ -35,7 +37,7 @@ def offline_trajectories(detections: DataFrame, margin: float = PLOT_MARGIN) ->
 
     Points are ordered inside each track's array by the global order
     (timestamp nulls last, frame_id, det_idx, camera, x_centre, track_id).
-    Tracks are ranked by their first point on a table of first points alone, and the bounds are one global aggregate read as a scalar.
+    Tracks are ranked by their first points, and the bounds are one global aggregate read as a scalar.
     """
     x, y = _centre("x_min", "x_max"), _centre("y_min", "y_max")
     rows = detections.select("timestamp", "frame_id", "det_idx", "camera", "track_id",
@@ -52,10 +54,11 @@ def offline_trajectories(detections: DataFrame, margin: float = PLOT_MARGIN) ->
     bounds = rows.agg(F.struct((F.min("x_centre") - m).alias("x_lo"), (F.max("x_centre") + m).alias("x_hi"),
                                (F.min("y_centre") - m).alias("y_lo"), (F.max("y_centre") + m).alias("y_hi"))
                       .alias("b")).scalar()
-    # The ranking passes through one task, so it gets one short row per track and none of the points.
-    first = rows.groupBy(F.col("track_id").alias("_track")).agg(F.min(key).alias("_first"))
-    order = (F.row_number().over(Window.orderBy("_first")) - 1).cast("int")
-    ranked = first.select("_track", order.alias("track_order"))
+    # Tracks are ranked within minutes; only one row per minute passes through a single task.
+    first = rows.groupBy(F.col("track_id").alias("_track")).agg(F.min(key).alias("_first")).select(
+        "_track", "_first.*", F.unix_seconds("_first.k1").alias("_second"))
+    ranked = sequence(first, [], Order(("k1", "nulls_last"), "k2", "k3", "k4", "k5", "k6"), int_bucket("_second", 60, nulls_last=True))
+    ranked = ranked.select("_track", F.col("_pos").cast("int").alias("track_order"))
     return per.join(ranked, F.col("track_id").eqNullSafe(F.col("_track"))).select(
                       "track_id", "n_points", pts.alias("points"), "track_order",
                       bounds["x_lo"].alias("x_lo"), bounds["x_hi"].alias("x_hi"),

@@ -26,6 +26,9 @@ DASHBOARD_TAIL = 1000
 # Size of the dashboard's colour palette.
 PALETTE_SIZE = 10
 
+# Track ids ranked in one task.
+RANKED_TOGETHER = 65_536
+
 
 def _last_write() -> Column:
     """Greatest (written_at, batch_id, frame_id, det_idx), nulls lowest, with the value."""
@@ -252,12 +255,14 @@ def dashboard_metrics(kin: DataFrame) -> DataFrame:
 
 
 def track_index(payload: DataFrame) -> DataFrame:
-    """Distinct track ids with their rank and palette colour index."""
+    """Distinct track ids with their rank and palette colour index.
+
+    Ranks are counted within ranges of ids; only one row per range passes through a single task.
+    """
     per = payload.filter(F.col("track_id").isNotNull()).groupBy("track_id").agg(F.count(F.lit(1)).alias("rows"))
-    # The window runs over one row per track id, already reduced.
-    idx = (F.row_number().over(Window.orderBy("track_id")) - 1).cast("int")
-    return per.select("track_id", idx.alias("idx"), "rows").select(
-        "track_id", "idx", F.pmod("idx", F.lit(PALETTE_SIZE)).cast("int").alias("color_index"), "rows")
+    ranked = sequence(per, [], Order("track_id"), int_bucket("track_id", RANKED_TOGETHER))
+    idx = F.col("_pos").cast("int")
+    return ranked.select("track_id", idx.alias("idx"), F.pmod(idx, F.lit(PALETTE_SIZE)).cast("int").alias("color_index"), "rows")
 
 
 def scatter_points(payload: DataFrame) -> DataFrame:

@@ -2,9 +2,12 @@
 
 from __future__ import annotations
 
+import uuid
+
+from camtrail.operators import archive, near_misses as misses, passes
 from camtrail.operators import kinematics as kin
-from camtrail.operators import passes
 from camtrail.operators import summaries as sm
+from camtrail.session import checkpoint_root
 from camtrail.sources import tables as t
 
 
@@ -140,6 +143,21 @@ def traffic_flow(spark, data_dir, line: float = 0.5):
     return passes.traffic_flow(t.detections(spark, data_dir), t.cameras(spark, data_dir), line)
 
 
+def near_misses(spark, data_dir, limit: float = 20.0):
+    """Pairs of road users that pass within ``limit`` pixels of each other, with the moment and how fast they closed in."""
+    return misses.near_misses(t.detections(spark, data_dir), limit)
+
+
+def trajectory_archive(spark, data_dir, max_error: float = 3.0, dates: list[str] | None = None, root: str | None = None):
+    """Short polylines of all passes, archived by date; the archive of the given dates (default: every date) is replaced.
+
+    ``root`` holds the archive; without it, it is written to a new folder below ``spark.checkpoint.dir``.
+    """
+    root = root or f"{checkpoint_root(spark)}/trajectories-{uuid.uuid4().hex}"
+    short = archive.short_trajectories(t.detections(spark, data_dir), t.cameras(spark, data_dir), max_error)
+    return archive.archive_days(spark, short, root, dates).drop("date")
+
+
 def archive_detection_report(spark, data_dir, archive_path: str):
     """Write the report as Parquet partitioned by date (dynamic overwrite of the dates present)."""
     report = sm.detection_report(t.detections(spark, data_dir))
