@@ -8,11 +8,10 @@ the view within the same few frames.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from camtrail.functions.exprs import centre
-from camtrail.functions.sequence import Order, int_bucket, lag_name, sequence
 from camtrail.operators.tracking import clean_boxes, stretches
 
 RUN = ["camera", "run"]
@@ -22,7 +21,6 @@ MOVE = ["start", "end", "x", "y", "dx", "dy"]
 LEAD = 10       # frames before the closest moment from which the closing distance is taken
 SLOT = 8        # frames
 CELL = 64.0     # pixels
-BUCKET = 4096   # frames whose boxes of one track are ordered in one task
 
 
 def track_moves(detections: DataFrame) -> DataFrame:
@@ -30,20 +28,20 @@ def track_moves(detections: DataFrame) -> DataFrame:
 
     A move lasts from frame ``start`` to ``end``, begins at ``x``, ``y`` and
     goes ``dx``, ``dy`` pixels a frame.  The first box of a track is a move of
-    its own that ends where it starts.
+    its own that ends where it starts.  A track in a run is one road user's time
+    in view, so its boxes are ordered in one task.
     """
     place = F.struct("det_idx", centre("x_min", "x_max").alias("x"), centre("y_min", "y_max").alias("y"))
-    boxes = (stretches(clean_boxes(detections)).groupBy(*TRACK, "frame_id")
+    clean = clean_boxes(detections).checkpoint()  # read several times to number the runs
+    boxes = (stretches(clean).groupBy(*TRACK, "frame_id")
              .agg(F.min("timestamp").alias("timestamp"), F.min(place).alias("box"))
              .select(*TRACK, "frame_id", "timestamp", "box.x", "box.y"))
-    rows = sequence(boxes, TRACK, Order("frame_id"), int_bucket("frame_id", BUCKET), lag_cols=["frame_id", "x", "y"])
-    before, x, y = (F.col(lag_name(c, 1)) for c in ("frame_id", "x", "y"))
-    frames = F.col("frame_id") - before
-    return rows.select(
-        *TRACK, "timestamp", F.coalesce(before, "frame_id").alias("start"), F.col("frame_id").alias("end"),
-        F.coalesce(x, "x").alias("x"), F.coalesce(y, "y").alias("y"),
-        F.coalesce((F.col("x") - x) / frames, F.lit(0.0)).alias("dx"),
-        F.coalesce((F.col("y") - y) / frames, F.lit(0.0)).alias("dy"))
+    in_view = Window.partitionBy(*TRACK).orderBy("frame_id")
+    before = {c: F.coalesce(F.lag(c).over(in_view), c) for c in ("frame_id", "x", "y")}
+    frames = F.greatest(F.col("frame_id") - before["frame_id"], F.lit(1))
+    return boxes.select(
+        *TRACK, "timestamp", before["frame_id"].alias("start"), F.col("frame_id").alias("end"), before["x"].alias("x"),
+        before["y"].alias("y"), *[((F.col(c) - before[c]) / frames).alias(f"d{c}") for c in ("x", "y")])
 
 
 def _in_slots(moves: DataFrame) -> DataFrame:
