@@ -81,3 +81,9 @@ def test_rerun_replaces_a_date(spark, tmp_path):
     assert {r.first_timestamp.date() for r in again} == {dt.date.fromisoformat(date)}
     after = {(r.date, r.camera) for r in archive.archived(spark, root).collect()}
     assert after == before - {(date, camera)} and len({other for other, _ in after}) > 1
+
+
+def test_empty_table_gives_an_empty_archive(spark, tmp_path):
+    d = f"{data_root()}/odd"
+    short = archive.short_trajectories(t.detections(spark, d).limit(0), t.cameras(spark, d))
+    assert archive.archive_days(spark, short, str(tmp_path / "archive")).count() == 0
