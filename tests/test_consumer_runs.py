@@ -53,6 +53,30 @@ def test_lost_connection_fails_the_batch(spark):
         consumer.ClientStore(spark, Client).upsert(consumer.kv_rows(flat), 0)
 
 
+def test_a_batch_is_kept_once_for_all_sinks_and_counted_by_record(spark, tmp_path):
+    """Records made up for the test: two boxes, an untracked box, no boxes, broken text and no text."""
+    two = _message(0).replace("}]}", "}, {\"track_id\": 2.0}]}")
+    values = [two, _message(1).replace('"track_id": 1.0', '"track_id": null'),
+              '{"timestamp": "2025-05-24T00:00:02", "detections": []}', "{broken", None]
+    records = [("frames-live", 0, i, dt.datetime(2025, 5, 24, 0, 0, i), v) for i, v in enumerate(values)]
+    spark.createDataFrame(records, RAW_RECORD).write.parquet(str(tmp_path / "topic"))
+
+    def kept():
+        return set(spark.sparkContext._jsc.getPersistentRDDs())
+
+    class Store:
+        def upsert(self, rows, batch_id):
+            seen.append((rows.count(), len(kept() - before)))
+
+    before, seen = kept(), []
+    consumer.start_consumer(spark, folder_frames(spark, str(tmp_path / "topic")), str(tmp_path / "csv"), Store(),
+                            str(tmp_path / "checkpoint"), {"availableNow": True}, progress_path=str(tmp_path / "progress"),
+                            console=False).awaitTermination()
+    assert seen == [(2, 1)]
+    counts = spark.read.parquet(str(tmp_path / "progress")).select("records", "corrupt", "rows_written").collect()
+    assert [tuple(r) for r in counts] == [(5, 2, 2)]
+
+
 def test_consumer_program_reads_a_folder(spark, tmp_path, capsys):
     records = [("frames-live", 0, i, dt.datetime(2025, 5, 24, 0, 0, i), _message(i)) for i in range(3)]
     spark.createDataFrame(records, RAW_RECORD).write.parquet(str(tmp_path / "topic"))
