batch_day_run: write a camera's day as one file unless it is large

Symptom: batch_day_run spent 3062 task seconds per GB of input, most of them on writing detections and reading them back.
Evidence: rows of every camera and day were dealt over 64 groups whatever their number. A local run over 15 MB of tracker output left 2270 small files, and the report opened each of them.
Fix: rows are rebalanced by table, date and camera. Adaptive execution splits a partition only where it is too large for one task, so busy cameras are still written by several.
Effect: at 1 GB of input CPU 1619 -> 614 s, shuffle 0.90 -> 0.75 GB, spill 0.00 -> 0.00 GB, read 0.79 -> 0.38 GB, longest task 109 -> 17 s, peak JVM execution memory of a task 118 -> 118 MB; at 6 GB of input CPU 17641 -> 1934 s, shuffle 5.86 -> 4.58 GB, spill 0.00 -> 0.00 GB, read 8.27 -> 2.27 GB, longest task 570 -> 39 s, peak JVM execution memory of a task 403 -> 403 MB; with hot keys, at 1 GB of input CPU 1713 -> 674 s, shuffle 0.89 -> 0.75 GB, spill 0.00 -> 0.00 GB, read 0.73 -> 0.35 GB, longest task 110 -> 22 s, peak JVM execution memory of a task 118 -> 235 MB.

@@ -17,7 +17,6 @@ from camtrail.sources import daily
 
 # What keeps a detection out of the lake, in the order in which reasons are listed.
 DAY_CHECKS = ["bad_box", "confiance_out_of_range", "null_class", "null_coordinate"]
-WRITERS = 64  # tasks over which the rows of one camera and day are spread
 DETECTIONS, REPORT = "detections", "report"
 REPORT_COLUMNS = (
     "date string, camera string, videos bigint, silent_videos bigint, quarantined bigint, detections bigint, "
@@ -66,10 +65,10 @@ def run_days(spark: SparkSession, tracker: DataFrame, videos: DataFrame, classes
     run = daily.new_run()
     rows = checked_detections(tracker, entries, classes)
     rows = rows.withColumn("table", F.when(F.size("reasons") == 0, "lake").otherwise("quarantine"))
-    spread = F.pmod(F.xxhash64("video_id", "frame_id", "det_idx"), F.lit(WRITERS))
+    folders = ["table", "date", "camera"]
     detections = daily.table_folder(root, run, DETECTIONS)
-    (rows.repartition("table", "date", "camera", spread).write.partitionBy("table", "date", "camera")
-     .parquet(detections))
+    # One file a folder, and more only where a camera's day is large enough to be split over tasks.
+    rows.hint("rebalance", *[F.col(c) for c in folders]).write.partitionBy(*folders).parquet(detections)
     written = spark.read.schema(rows.schema).parquet(detections)
     (day_report(entries, tracker, written).write.partitionBy("date")
      .parquet(daily.table_folder(root, run, REPORT)))

@@ -63,6 +63,18 @@ def test_rerun_replaces_the_whole_day_and_a_failed_run_nothing(spark, tables, tm
     assert workflow.lake(spark, root, schema, [date]).count() == 0
 
 
+def test_small_days_are_one_file_a_camera(spark, tables, tmp_path):
+    coalesce = "spark.sql.adaptive.coalescePartitions.enabled"
+    before = spark.conf.get(coalesce)
+    spark.conf.set(coalesce, "false")  # otherwise all rows of the test lie in one partition anyway
+    try:
+        workflow.run_days(spark, *tables, str(tmp_path))
+    finally:
+        spark.conf.set(coalesce, before)
+    files = [f.parent for f in tmp_path.glob("runs/*/detections/table=*/date=*/camera=*/*.parquet")]
+    assert len(files) == len(set(files)) > 1
+
+
 @pytest.mark.parametrize("folder", ["sf0.001", "odd"])
 def test_replay_keeps_every_camera_in_order(spark, tmp_path, folder):
     d, topic = f"{data_root()}/{folder}", str(tmp_path / "topic")
