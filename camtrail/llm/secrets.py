@@ -10,6 +10,8 @@ keys in both, so each of the two kinds has its own pair of models.
 
 from __future__ import annotations
 
+import string
+
 import numpy as np
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -18,13 +20,16 @@ from camtrail.llm import spans as sp
 from camtrail.sources.tables import table_path
 
 # Kind, pattern, group that holds the secret, least length of that group.
+# Most places in a text are ruled out by two letters, before any name is tried.
 PATTERNS = [
-    ("assign", r"""(?i:password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]++)""", 1, 6),
+    ("assign", r"""(?=[pPsStTaA][aAeEoOpP])(?i:password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]++)""", 1, 6),
     ("access", r"AKIA[A-Z0-9]++", 0, 20),
     ("hex", r"[0-9a-f]{24,}+", 0, 24),
 ]
-TOKEN = r"(?:\G|(?<![A-Za-z0-9+/_=-]))[A-Za-z0-9+/_=-]{20,}+"
-SAMPLE = r"(?:\G|(?<![A-Za-z0-9+/_=-]))[A-Za-z0-9+/_=-]{12,}+"
+# Listed one by one, characters are looked up in one table; ranges are tried in turn.
+_KEY = f"[{string.ascii_letters}{string.digits}+/_=-]"
+TOKEN = f"(?<!{_KEY}){_KEY}{{20,}}+"
+SAMPLE = f"(?<!{_KEY}){_KEY}{{12,}}+"
 MIN_RATIO = 0.3   # mean log-likelihood ratio per character from which a token is a secret
 PRIOR = 50.0      # samples that the uniform distribution counts as
 UNSEEN = 0.3      # share of the random model in that of ordinary tokens, however many samples there are

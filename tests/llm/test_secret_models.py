@@ -47,3 +47,16 @@ def test_keys_of_every_alphabet_are_caught_and_names_left_alone(spark):
     share = {r.kind: r.share for r in tokens.groupBy("kind").agg(
         F.avg((secrets.log_ratio(F.col("token"), model) >= secrets.MIN_RATIO).cast("int")).alias("share")).collect()}
     assert share.pop("name") == 0 and min(share.values()) >= 0.9, share
+
+
+def test_names_in_any_case_and_tokens_at_any_place_are_found(spark):
+    names = ["password", "passwd", "secret", "token", "apikey", "api_key"]
+    texts = [f"my{name}=made-up" for word in names for name in (word, word.upper(), word.title())]  # made-up credentials
+    found = spark.createDataFrame([(t,) for t in [*texts, "pass=made-up", "", None]], "text string").select(
+        F.size(secrets.by_pattern(F.col("text"))).alias("n")).collect()
+    assert [r.n for r in found] == [1] * len(texts) + [0, 0, 0]
+    token = "+/_=-" + SYMBOLS[:10] + SYMBOLS[-5:]
+    text = f"{token} {token[:-1]}é{token}.{token}{token}"
+    for pattern, wanted in ((secrets.TOKEN, [token, token, token * 2]), (secrets.SAMPLE, [token, token[:-1], token, token * 2])):
+        got = spark.createDataFrame([(text,)], "text string").select(F.regexp_extract_all("text", F.lit(pattern), F.lit(0))).first()[0]
+        assert got == wanted
